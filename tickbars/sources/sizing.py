@@ -1,0 +1,51 @@
+"""Broadcast only what is proven small.
+
+A side is broadcast when the optimiser's size estimate of its plan is known and
+at most the session's ``spark.sql.autoBroadcastJoinThreshold`` (or an explicit
+limit).  Otherwise the plan is left alone and Spark plans a shuffled join, so a
+dimension that grows past the limit degrades to a shuffle instead of failing
+an executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_LIMIT = 10 * 1024 * 1024
+
+
+def _to_bytes(text: str) -> int:
+    text = text.strip().lower()
+    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(text[: -len(suffix)]) * units[suffix]
+    return int(text)
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_LIMIT))
+    try:
+        limit = _to_bytes(conf)
+    except ValueError:
+        limit = DEFAULT_LIMIT
+    return limit if limit > 0 else 0
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimiser's size estimate of ``df`` in bytes, or None when unknown."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is within ``limit``, else ``df``."""
+    cap = broadcast_limit(df) if limit is None else limit
+    size = estimated_bytes(df)
+    if cap > 0 and size is not None and size <= cap:
+        return F.broadcast(df)
+    return df
