@@ -13,24 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.time import epoch_millis
 from tickbars.sources.sizing import broadcast_if_small
 
 
 def _active(subs: DataFrame) -> DataFrame:
     return subs.select(
         F.col("symbol").alias("_sub_symbol"),
-        epoch_millis("added_at").alias("_from_ms"),
-        epoch_millis("removed_at").alias("_until_ms"),
+        F.unix_micros("added_at").alias("_from_us"),
+        F.unix_micros("removed_at").alias("_until_us"),
     )
 
 
 def _match(trades: DataFrame, subs: DataFrame, how: str) -> DataFrame:
     active = broadcast_if_small(_active(subs))
+    # Compare in microseconds: subscription times carry microseconds, trade
+    # times are whole milliseconds.
+    trade_us = F.col("timestamp") * F.lit(1000)
     cond = (
         (F.col("symbol") == F.col("_sub_symbol"))
-        & (F.col("timestamp") >= F.col("_from_ms"))
-        & (F.col("_until_ms").isNull() | (F.col("timestamp") < F.col("_until_ms")))
+        & (trade_us >= F.col("_from_us"))
+        & (F.col("_until_us").isNull() | (trade_us < F.col("_until_us")))
     )
     return trades.join(active, cond, how)
 

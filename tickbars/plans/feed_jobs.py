@@ -44,15 +44,15 @@ def trade_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_enforce(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Split trades into accepted and rejected; both sides are written as tables.
 
-    Accepted trades go to ``accepted/`` and rejects, with their reason, to
-    ``quarantine/`` under a fresh folder in the shared folder.  The result is
-    read back from those two tables.
+    One pass over the frames writes accepted trades to ``accepted=true/`` and
+    rejects, with their reason, to the quarantine ``accepted=false/`` under a
+    fresh folder in the shared folder.  The result is read back from there.
     """
     judged = feed.enforce_schema(read_frames(spark, tables_dir), strict=strict)
     out = new_output_dir(spark, "schema-enforce")
     judged.write.mode("overwrite").partitionBy("accepted").parquet(out)
     stored = spark.read.parquet(out)
-    return stored.select("frame_id", "pos", "accepted", "reject_reason")
+    return stored.select("frame_id", "pos", F.col("accepted").cast("boolean").alias("accepted"), "reject_reason")
 
 
 def malformed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,11 +88,16 @@ def unsubscribed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frame_trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per minute of receipt: frames landed, trade frames, trades carried and accepted."""
+    """Per minute of receipt: frames landed, trade frames, trades carried, accepted and malformed frames.
+
+    Each frame is parsed once and judged element by element inside its own row
+    (no explode), so the only shuffle is the per-minute aggregate.
+    """
     frames = read_frames(spark, tables_dir)
     minute = event_time(window_start_ms(epoch_millis("received_at"), MINUTE_MS)).alias("minute")
     doc = feed.with_doc(frames)
-    is_trade = ~feed.is_malformed() & (feed.type_tag() == F.lit("trade"))
+    malformed = feed.is_malformed()
+    is_trade = ~malformed & (feed.type_tag() == F.lit("trade"))
     items = feed.data_items()
     carried = F.when(is_trade & items.isNotNull(), F.size(items)).otherwise(F.lit(0))
     accepted = F.when(
@@ -103,7 +108,8 @@ def frame_trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("frames"),
         F.count(F.when(is_trade, F.lit(1))).alias("trade_frames"),
         F.sum(carried).cast("bigint").alias("trades"),
-        F.sum(accepted).cast("bigint").alias("accepted_trades"),
+        F.sum(accepted).cast("bigint").alias("accepted"),
+        F.count(F.when(malformed, F.lit(1))).alias("malformed"),
     )
 
 
@@ -141,7 +147,7 @@ TRADE_UNNEST_SQL = f"""
 SELECT frame_id, received_at, pos::INTEGER AS pos, json_extract(value, '$.data[' || pos || ']')::VARCHAR AS item
 FROM ({TRADE_FRAMES_SQL}) t,
      LATERAL (SELECT unnest(range(CASE WHEN json_type(t.value, '$.data') = 'ARRAY'
-                                       THEN json_array_length(t.value, '$.data') ELSE 0 END)) AS pos)
+                                       THEN json_array_length(t.value, '$.data')::BIGINT ELSE 0 END)) AS pos)
 """
 
 # JSON kind of one field of a trade element, in the vocabulary of the checks below.
@@ -152,7 +158,7 @@ _KIND = """CASE
   WHEN json_type(item, '$.{k}') IN ('BIGINT', 'UBIGINT') AND try_cast(item ->> '$.{k}' AS BIGINT) IS NOT NULL THEN 'integer'
   WHEN json_type(item, '$.{k}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN 'number'
   WHEN json_type(item, '$.{k}') = 'ARRAY'
-       AND len(list_filter(json_extract(item, '$.{k}[*]')::JSON[], x -> json_type(x) <> 'VARCHAR')) = 0 THEN 'strings'
+       AND len(list_filter(json_extract(item, '$.{k}[*]')::JSON[], lambda x: json_type(x) <> 'VARCHAR')) = 0 THEN 'strings'
   ELSE 'other' END"""
 
 _ITEMS_SQL = f"""
@@ -162,7 +168,7 @@ _ITEMS_SQL = f"""
  FROM (SELECT frame_id, received_at, pos, json_extract(value, '$.data[' || pos || ']') AS item
        FROM ({TRADE_FRAMES_SQL}) t,
             LATERAL (SELECT unnest(range(CASE WHEN json_type(t.value, '$.data') = 'ARRAY'
-                                              THEN json_array_length(t.value, '$.data') ELSE 0 END)) AS pos)))
+                                              THEN json_array_length(t.value, '$.data')::BIGINT ELSE 0 END)) AS pos)))
 """
 
 TRADE_NORMALIZE_SQL = f"""
@@ -206,12 +212,27 @@ FROM {_FRAMES_SQL} f GROUP BY 1
 FRAME_TRADE_COUNTS_SQL = f"""
 WITH f AS (
   SELECT *, make_timestamp(((epoch_us(received_at) // 1000) - ((epoch_us(received_at) // 1000) % 60000)) * 1000) AS minute,
-         ok AND json_type(value, '$.type') = 'VARCHAR' AND value ->> '$.type' = 'trade' AS is_trade
+         coalesce(try(ok AND json_type(value, '$.type') = 'VARCHAR' AND value ->> '$.type' = 'trade'), false) AS is_trade
   FROM {_FRAMES_SQL} x),
-acc AS (SELECT received_at, count(*) FILTER (WHERE reject_reason IS NULL) AS n FROM {_JUDGED_SQL} j
-        WHERE pos IS NOT NULL GROUP BY ALL)
-SELECT minute, count(*) AS frames, count(*) FILTER (WHERE is_trade) AS trade_frames,
-       sum(CASE WHEN is_trade AND json_type(value, '$.data') = 'ARRAY' THEN json_array_length(value, '$.data') ELSE 0 END)::BIGINT AS trades,
-       NULL AS accepted_trades
-FROM f GROUP BY minute
+acc AS (SELECT make_timestamp(((epoch_us(received_at) // 1000) - ((epoch_us(received_at) // 1000) % 60000)) * 1000) AS minute,
+               count(*) AS n
+        FROM {_JUDGED_SQL} j WHERE pos IS NOT NULL AND reject_reason IS NULL GROUP BY 1),
+per AS (
+  SELECT minute, count(*) AS frames, count(*) FILTER (WHERE is_trade) AS trade_frames,
+         sum(CASE WHEN is_trade THEN coalesce(try(CASE WHEN json_type(value, '$.data') = 'ARRAY' THEN json_array_length(value, '$.data') END), 0) ELSE 0 END)::BIGINT AS trades,
+         count(*) FILTER (WHERE NOT ok) AS malformed
+  FROM f GROUP BY minute)
+SELECT per.minute, frames, trade_frames, trades, coalesce(acc.n, 0)::BIGINT AS accepted, malformed
+FROM per LEFT JOIN acc USING (minute)
+"""
+
+_SUBSCRIBED = """EXISTS (SELECT 1 FROM subscriptions s WHERE s.symbol = t.symbol
+  AND t."timestamp" * 1000 >= epoch_us(s.added_at)
+  AND (s.removed_at IS NULL OR t."timestamp" * 1000 < epoch_us(s.removed_at)))"""
+
+SYMBOL_SUBSCRIPTION_SQL = f"SELECT t.* FROM trade_records t WHERE {_SUBSCRIBED}"
+
+UNSUBSCRIBED_TRADES_SQL = f"""
+SELECT symbol, count(*) AS trades, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM trade_records t WHERE NOT {_SUBSCRIBED} GROUP BY symbol
 """
