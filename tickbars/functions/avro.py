@@ -20,8 +20,8 @@ worker.  The pieces of the binary encoding are:
   an empty array is the single 0 count.
 
 Decoding walks a variable-length byte layout that Spark's expressions cannot
-express, so it is an Arrow-batched pandas UDF: each task decodes a whole Arrow
-batch of payloads with a short byte loop.  It accepts every valid encoding of
+express, so it runs as ``mapInArrow``: each task decodes whole Arrow batches
+of payloads with a short byte loop and hands Arrow arrays straight back.  It accepts every valid encoding of
 the schema, including array blocks with a negative count (followed by the
 block's byte size), and rejects anything that is not exactly one complete
 datum.  When Spark's Avro module is on the classpath, ``from_avro`` and
@@ -33,9 +33,9 @@ from __future__ import annotations
 import struct
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,9 +79,9 @@ def string_hex(c: Column | str) -> Column:
 
 def double_bits(c: Column | str) -> Column:
     """The raw IEEE-754 bits of a double as a BIGINT (NaN payloads kept)."""
-    return F.java_method(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), _col(c).cast("double")).cast(
-        "long"
-    )
+    d = _col(c).cast("double")
+    # Reflection cannot pass a null to a primitive parameter, so nulls stay null here.
+    return F.when(d.isNotNull(), F.java_method(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), d).cast("long"))
 
 
 def double_hex(c: Column | str) -> Column:
@@ -118,15 +118,24 @@ def encode_trade(
     price: Column | str = "price",
     volume: Column | str = "volume",
     timestamp: Column | str = "timestamp",
+    strict: bool = True,
 ) -> Column:
-    """The bare Avro datum of one trade as BINARY.  A null required field fails the job."""
+    """The bare Avro datum of one trade as BINARY.
+
+    A null required field fails the job; with ``strict=False`` it makes the
+    whole datum null instead (``concat`` of a null is null).
+    """
+
+    def req(c: Column, name: str) -> Column:
+        return _required(c, name) if strict else c
+
     return F.unhex(
         F.concat(
             conditions_hex(trade_conditions),
-            _required(string_hex(symbol), "symbol"),
-            _required(double_hex(price), "price"),
-            _required(double_hex(volume), "volume"),
-            _required(varint_hex(timestamp), "timestamp"),
+            req(string_hex(symbol), "symbol"),
+            req(double_hex(price), "price"),
+            req(double_hex(volume), "volume"),
+            req(varint_hex(timestamp), "timestamp"),
         )
     )
 
@@ -203,29 +212,55 @@ def decode_datum(buf: bytes) -> tuple:
     return conditions, symbol, price, volume, timestamp
 
 
-def _decode_series(values: pd.Series) -> pd.DataFrame:
-    cols = {name: [] for name in DECODED.fieldNames()}
+def decode_values(values: list) -> "pa.StructArray":
+    """Decode a list of payloads (bytes or None) into one Arrow struct array of DECODED.
+
+    Arrays are built from Python values, not from pandas, so a NaN price stays
+    NaN instead of turning into a null.
+    """
+    err, conds, sym, price, vol, ts = [], [], [], [], [], []
     for value in values:
+        row = (None, None, None, None, None)
+        problem = None
         if value is None:
-            row = ("null payload", None, None, None, None, None)
+            problem = "null payload"
         else:
             try:
-                row = (None,) + decode_datum(bytes(value))
+                row = decode_datum(bytes(value))
             except _Bad as exc:
-                row = (str(exc), None, None, None, None, None)
-        for name, v in zip(cols, row):
-            cols[name].append(v)
-    return pd.DataFrame(cols)
+                problem = str(exc)
+        err.append(problem)
+        for target, v in zip((conds, sym, price, vol, ts), row):
+            target.append(v)
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(err, pa.string()),
+            pa.array(conds, pa.list_(pa.string())),
+            pa.array(sym, pa.string()),
+            pa.array(price, pa.float64()),
+            pa.array(vol, pa.float64()),
+            pa.array(ts, pa.int64()),
+        ],
+        names=DECODED.fieldNames(),
+    )
+
+
+def decode_batches(batches, value: str = "value", out: str = "_decoded"):
+    """``mapInArrow`` body: every input column unchanged plus ``out``, the decode result of ``value``."""
+    for batch in batches:
+        decoded = decode_values(batch.column(batch.schema.get_field_index(value)).to_pylist())
+        yield pa.RecordBatch.from_arrays(batch.columns + [decoded], names=batch.schema.names + [out])
 
 
 # Ship the decoder by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Marked non-deterministic so Spark evaluates it once per row even when the
-# struct it returns is expanded into several columns.
-decode_udf = F.pandas_udf(_decode_series, DECODED).asNondeterministic()
 
+def with_decoded(df: DataFrame, value: str = "value", out: str = "_decoded") -> DataFrame:
+    """``df`` plus ``out``: STRUCT<error, trade fields> of each payload; ``error`` is null when it decoded.
 
-def decode_trade(value: Column | str = "value") -> Column:
-    """STRUCT<error, trade fields> of a payload; ``error`` is null when it decoded."""
-    return decode_udf(_col(value))
+    Runs as ``mapInArrow``: each task decodes whole Arrow batches in one
+    Python worker, with no shuffle; it works on batch and streaming frames.
+    """
+    schema = T.StructType(df.schema.fields + [T.StructField(out, DECODED, False)])
+    return df.mapInArrow(lambda it: decode_batches(it, value, out), schema)

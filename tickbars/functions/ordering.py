@@ -74,7 +74,8 @@ def sortable_double(c: Column) -> Column:
     as in Spark's own ordering); negative doubles have their order reversed.
     -0.0 sorts just below 0.0.
     """
-    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), c.cast("double")).cast("long")
+    d = c.cast("double")
+    bits = F.when(d.isNotNull(), F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), d)).cast("long")
     return F.when(bits >= 0, bits.cast(KEY_TYPE) + _dec(2**63)).otherwise((F.lit(-1) - bits).cast(KEY_TYPE))
 
 

@@ -24,6 +24,7 @@ from tickbars.functions.time import (
     MINUTE_MS,
     event_time,
     interval_string,
+    window_offset_ms,
     window_start_ms,
 )
 from tickbars.schemas import CANDLE_COLUMNS
@@ -97,6 +98,7 @@ def ohlcv(
     width_ms: int = MINUTE_MS,
     tiebreak: list[ordering.OrderPart] | None = None,
     millis: str = "timestamp",
+    order_columns: list[Column] | None = None,
 ) -> DataFrame:
     """Candles of ``width_ms`` per symbol over ``trades`` (already filtered to valid ones).
 
@@ -109,7 +111,13 @@ def ohlcv(
     # The key is computed in a projection below the aggregate: a price tie
     # breaker reads the double's bits by reflection, which Spark treats as
     # non-deterministic and refuses inside an aggregate's arguments.
-    trades = trades.withColumn(ORDER_KEY, ordering.trade_order_key(width_ms, parts, millis))
+    if order_columns is None:
+        key_col = ordering.trade_order_key(width_ms, parts, millis)
+    else:
+        # A tie breaker too wide to pack into one decimal: compare a struct,
+        # which Spark aggregates with a sort instead of a hash.
+        key_col = F.struct(window_offset_ms(millis, width_ms).alias("t"), *order_columns)
+    trades = trades.withColumn(ORDER_KEY, key_col)
     key = F.col(ORDER_KEY)
     if trades.isStreaming:
         grouped = trades.groupBy(F.window("event_time", interval_string(width_ms)).alias("window"), F.col("symbol"))

@@ -32,7 +32,7 @@ def encode_trades(trades: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
     """Log rows with a non-null payload and their decode result in ``_decoded``."""
-    return log.where(F.col(value).isNotNull()).withColumn(DECODED, avro.decode_trade(value))
+    return avro.with_decoded(log.where(F.col(value).isNotNull()), value, DECODED)
 
 
 def decode_log(log: DataFrame, mode: str = FAILFAST, keep: list[str] | None = None) -> DataFrame:
@@ -66,12 +66,14 @@ def roundtrip_status(log: DataFrame) -> DataFrame:
 
     ``same`` means decoding and re-encoding gives back the exact bytes.
     """
-    decoded = log.withColumn(DECODED, F.when(F.col("value").isNotNull(), avro.decode_trade("value")))
+    decoded = avro.with_decoded(log, "value", DECODED)
 
     def d(name: str):
         return F.col(f"{DECODED}.{name}")
 
-    again = avro.encode_trade(d("trade_conditions"), d("symbol"), d("price"), d("volume"), d("timestamp"))
+    again = avro.encode_trade(
+        d("trade_conditions"), d("symbol"), d("price"), d("volume"), d("timestamp"), strict=False
+    )
     status = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(d("error").isNotNull(), F.lit("undecodable"))

@@ -118,6 +118,85 @@ def frames_to_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.accepted_trades(feed.enforce_schema(read_frames(spark, tables_dir)))
 
 
+def duplicate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames with an id landed more than once with the same text."""
+    from tickbars.operators.activity import duplicate_frames as report
+
+    return report(read_frames(spark, tables_dir))
+
+
+def judge_and_store(spark: SparkSession, frames: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Judge every trade element and malformed frame once, store both sides, return (accepted, quarantine).
+
+    The judged rows are written once to the shared folder, partitioned by
+    ``accepted``; the accepted trades and the quarantine (rejects with their
+    reason) are read back from there, so the JSON is parsed a single time and
+    later steps start from stored data.
+    """
+    out = new_output_dir(spark, name)
+    feed.enforce_schema(frames).write.mode("overwrite").partitionBy("accepted").parquet(out)
+    # Partition values read back as text; the filters prune to one folder each.
+    stored = spark.read.parquet(out).withColumn("accepted", F.col("accepted").cast("boolean"))
+    accepted = stored.where(F.col("accepted")).drop("accepted", "reject_reason")
+    quarantine = stored.where(~F.col("accepted")).drop("accepted")
+    return accepted, quarantine
+
+
+def ingest(spark: SparkSession, frames: DataFrame, log_path: str, topic: str = "trades", partitions: int = 8,
+           keyed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Frames to the Avro trade log: judge, quarantine rejects, encode accepted trades, append.
+
+    Returns (append report per partition, quarantine).  Keyed ingest keys each
+    message by its symbol's UTF-8 bytes and orders a symbol's trades by
+    (frame_id, position) within its partition, frames without an id last.
+    """
+    from tickbars.plans.log_jobs import publish, publish_keyed
+
+    accepted, quarantine = judge_and_store(spark, frames, "ingest-judged")
+    if keyed:
+        report = publish_keyed(accepted, log_path, ["frame_id", "pos"], topic, partitions)
+    else:
+        report = publish(accepted, log_path, topic, partitions)
+    return report, quarantine
+
+
+def frame_ingest(spark: SparkSession, tables_dir: str, topic: str = "trades", partitions: int = 8) -> DataFrame:
+    """Every landed frame ingested onto a fresh log table with null keys; the log rows written."""
+    from tickbars.sources import log_table
+
+    path = new_output_dir(spark, "ingest-log")
+    ingest(spark, read_frames(spark, tables_dir), path, topic, partitions)
+    return log_table.read_log(spark, path).select(*log_table.MESSAGE_COLUMNS)
+
+
+def frame_ingest_keyed(spark: SparkSession, tables_dir: str, topic: str = "trades", partitions: int = 8) -> DataFrame:
+    """Frame ingest onto a log keyed by symbol; each symbol's trades in frame order in one partition."""
+    from tickbars.sources import log_table
+
+    path = new_output_dir(spark, "ingest-log-keyed")
+    ingest(spark, read_frames(spark, tables_dir), path, topic, partitions, keyed=True)
+    return log_table.read_log(spark, path).select(*log_table.MESSAGE_COLUMNS)
+
+
+def frame_candle_order() -> list:
+    """Trade order inside a candle for frame-fed trades: frame id (missing last), position, price."""
+    return [
+        F.col("frame_id").isNull().alias("no_id"),
+        F.col("frame_id").alias("frame_id"),
+        F.col("pos").alias("pos"),
+        F.col("price").alias("price"),
+    ]
+
+
+def frames_to_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed frames to accepted trades (rejects quarantined) to one-minute candles."""
+    from tickbars.operators import candles
+
+    accepted, _ = judge_and_store(spark, read_frames(spark, tables_dir), "frames-judged")
+    valid = candles.valid_trades(accepted)
+    return candles.ohlcv(valid, order_columns=frame_candle_order())
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 # A frame is well formed when its text is a JSON object.
 _FRAMES_SQL = """
@@ -236,3 +315,29 @@ UNSUBSCRIBED_TRADES_SQL = f"""
 SELECT symbol, count(*) AS trades, min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM trade_records t WHERE NOT {_SUBSCRIBED} GROUP BY symbol
 """
+
+DUPLICATE_FRAMES_SQL = """
+SELECT frame_id, count(*) AS copies, min(received_at) AS first_received, max(received_at) AS last_received
+FROM feed_frames WHERE frame_id IS NOT NULL GROUP BY frame_id, value HAVING count(*) >= 2
+"""
+
+_ACCEPTED_SQL = f"""
+(SELECT frame_id, pos,
+        CASE WHEN ks = 'string' THEN item ->> '$.s' END AS symbol,
+        CASE WHEN kp IN ('integer', 'number') THEN (item ->> '$.p')::DOUBLE END AS price,
+        CASE WHEN kv IN ('integer', 'number') THEN (item ->> '$.v')::DOUBLE END AS volume,
+        CASE WHEN kt = 'integer' THEN (item ->> '$.t')::BIGINT END AS "timestamp"
+ FROM {_ITEMS_SQL} i WHERE {_REASON} IS NULL)
+"""
+
+FRAMES_TO_CANDLES_SQL = f"""
+SELECT symbol,
+       make_timestamp(("timestamp" - ("timestamp" % 60000 + 60000) % 60000) * 1000) AS window_start,
+       make_timestamp(("timestamp" - ("timestamp" % 60000 + 60000) % 60000 + 60000) * 1000) AS window_end,
+       first(price ORDER BY "timestamp", frame_id IS NULL, frame_id, pos, price) AS "open",
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY "timestamp", frame_id IS NULL, frame_id, pos, price) AS "close",
+       sum(volume) AS volume
+FROM {_ACCEPTED_SQL} a WHERE price > 0 AND volume > 0
+GROUP BY 1, 2, 3
+"""
