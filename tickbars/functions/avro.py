@@ -140,6 +140,79 @@ def encode_trade(
     )
 
 
+# Encoding in Arrow batches.  The expression encoder above reads a double's
+# bits by reflection and loops over condition lists with a higher-order
+# function, both evaluated row by row outside generated code; for bulk
+# publishing the same bytes are built per Arrow batch in one Python worker.
+
+
+def _long_bytes(n: int, out: bytearray) -> None:
+    zz = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
+    while zz > 0x7F:
+        out.append((zz & 0x7F) | 0x80)
+        zz >>= 7
+    out.append(zz)
+
+
+def _string_bytes(s: str, out: bytearray) -> None:
+    raw = s.encode("utf-8")
+    _long_bytes(len(raw), out)
+    out += raw
+
+
+def encode_datum(conditions, symbol, price, volume, timestamp) -> bytes:
+    """The bare Avro datum of one trade; raises ValueError on a null required field."""
+    if symbol is None or price is None or volume is None or timestamp is None:
+        raise ValueError("a required trade field is null")
+    out = bytearray()
+    if conditions is None:
+        out.append(0)
+    else:
+        out.append(2)
+        if conditions:
+            _long_bytes(len(conditions), out)
+            for code in conditions:
+                if code is None:
+                    raise ValueError("trade_conditions holds a null code, which the schema cannot encode")
+                _string_bytes(code, out)
+        out.append(0)
+    _string_bytes(symbol, out)
+    out += struct.pack("<dd", price, volume)
+    _long_bytes(timestamp, out)
+    return bytes(out)
+
+
+def encode_batches(batches, out: str = "value", fields: list[str] | None = None, strict: bool = True):
+    """``mapInArrow`` body: every input column plus ``out``, the Avro datum of the trade ``fields``."""
+    names = fields or TRADE_FIELDS.fieldNames()
+    for batch in batches:
+        cols = [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
+        values = []
+        for row in zip(*cols):
+            try:
+                values.append(encode_datum(*row))
+            except ValueError:
+                if strict:
+                    raise
+                values.append(None)
+        yield pa.RecordBatch.from_arrays(
+            batch.columns + [pa.array(values, pa.binary())], names=batch.schema.names + [out]
+        )
+
+
+def with_encoded(df: DataFrame, out: str = "value", fields: list[str] | None = None, strict: bool = True) -> DataFrame:
+    """``df`` plus ``out``: the bare Avro datum of each row's trade fields, built per Arrow batch.
+
+    ``fields`` names the five trade columns in schema order (default: the
+    trade field names).  A null required field fails the job, or with
+    ``strict=False`` gives a null datum.
+    """
+    from tickbars.sources.sizing import spread
+
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.BinaryType(), True)])
+    return spread(df).mapInArrow(lambda it: encode_batches(it, out, fields, strict), schema)
+
+
 # ---------------------------------------------------------------- decoding
 
 DECODED = T.StructType([T.StructField("error", T.StringType(), True)] + TRADE_FIELDS.fields)
@@ -262,5 +335,7 @@ def with_decoded(df: DataFrame, value: str = "value", out: str = "_decoded") ->
     Runs as ``mapInArrow``: each task decodes whole Arrow batches in one
     Python worker, with no shuffle; it works on batch and streaming frames.
     """
+    from tickbars.sources.sizing import spread
+
     schema = T.StructType(df.schema.fields + [T.StructField(out, DECODED, False)])
-    return df.mapInArrow(lambda it: decode_batches(it, value, out), schema)
+    return spread(df).mapInArrow(lambda it: decode_batches(it, value, out), schema)

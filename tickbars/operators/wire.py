@@ -27,7 +27,7 @@ TRADE_COLUMNS = ["trade_conditions", "symbol", "price", "volume", "timestamp"]
 def encode_trades(trades: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus ``value``, the bare Avro datum of each trade."""
     keep = list(keep or [])
-    return trades.select(*keep, avro.encode_trade().alias("value"))
+    return avro.with_encoded(trades.select(*keep, *TRADE_COLUMNS)).select(*keep, "value")
 
 
 def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
@@ -66,18 +66,17 @@ def roundtrip_status(log: DataFrame) -> DataFrame:
 
     ``same`` means decoding and re-encoding gives back the exact bytes.
     """
-    decoded = avro.with_decoded(log, "value", DECODED)
-
-    def d(name: str):
-        return F.col(f"{DECODED}.{name}")
-
-    again = avro.encode_trade(
-        d("trade_conditions"), d("symbol"), d("price"), d("volume"), d("timestamp"), strict=False
+    decoded = avro.with_decoded(log.select("topic", "partition", "offset", "value"), "value", DECODED)
+    fields = [f"_d_{c}" for c in TRADE_COLUMNS]
+    flat = decoded.select(
+        "topic", "partition", "offset", "value", F.col(f"{DECODED}.error").alias("_error"),
+        *[F.col(f"{DECODED}.{c}").alias(f) for c, f in zip(TRADE_COLUMNS, fields)],
     )
+    again = avro.with_encoded(flat, "_again", fields, strict=False)
     status = (
         F.when(F.col("value").isNull(), F.lit("null"))
-        .when(d("error").isNotNull(), F.lit("undecodable"))
-        .when(again == F.col("value"), F.lit("same"))
+        .when(F.col("_error").isNotNull(), F.lit("undecodable"))
+        .when(F.col("_again") == F.col("value"), F.lit("same"))
         .otherwise(F.lit("differs"))
     )
-    return decoded.select("topic", "partition", "offset", status.alias("status"))
+    return again.select("topic", "partition", "offset", status.alias("status"))

@@ -133,8 +133,10 @@ def judge_and_store(spark: SparkSession, frames: DataFrame, name: str) -> tuple[
     reason) are read back from there, so the JSON is parsed a single time and
     later steps start from stored data.
     """
+    from tickbars.sources.sizing import spread
+
     out = new_output_dir(spark, name)
-    feed.enforce_schema(frames).write.mode("overwrite").partitionBy("accepted").parquet(out)
+    feed.enforce_schema(spread(frames)).write.mode("overwrite").partitionBy("accepted").parquet(out)
     # Partition values read back as text; the filters prune to one folder each.
     stored = spark.read.parquet(out).withColumn("accepted", F.col("accepted").cast("boolean"))
     accepted = stored.where(F.col("accepted")).drop("accepted", "reject_reason")

@@ -75,7 +75,8 @@ def avro_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish(trades: DataFrame, path: str, topic: str = DEFAULT_TOPIC, partitions: int = 8) -> DataFrame:
     """Append every trade as a null-key message to the log table at ``path``; returns the append report."""
-    messages = trades.select(F.lit(None).cast("binary").alias("key"), avro.encode_trade().alias("value"))
+    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS))
+    messages = encoded.select(F.lit(None).cast("binary").alias("key"), "value")
     return log_table.append(messages, path, topic, partitions)
 
 
@@ -83,9 +84,8 @@ def publish_keyed(
     trades: DataFrame, path: str, order: list[str], topic: str = DEFAULT_TOPIC, partitions: int = 8
 ) -> DataFrame:
     """Append trades keyed by symbol, each key's messages in ``order`` within its partition."""
-    messages = trades.select(
-        F.encode(F.col("symbol"), "UTF-8").alias("key"), avro.encode_trade().alias("value"), *order
-    )
+    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS, *order))
+    messages = encoded.select(F.encode(F.col("symbol"), "UTF-8").alias("key"), "value", *order)
     ordered = log_ops.keyed_order(messages, partitions, order)
     return log_table.append(ordered.drop(*order), path, topic, partitions, keyed=True)
 

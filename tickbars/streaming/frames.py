@@ -83,10 +83,12 @@ def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: i
         judged = feed.enforce_schema(frames).persist()
         try:
             feed.rejected_trades(judged).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-            accepted = feed.accepted_trades(judged)
+            accepted = avro.with_encoded(
+                feed.accepted_trades(judged).select("trade_conditions", "symbol", "price", "volume", "timestamp")
+            )
             messages = accepted.select(
                 F.lit(None).cast("binary").alias("key"),
-                avro.encode_trade().alias("value"),
+                "value",
                 F.lit(topic).alias("topic"),
                 # Spread round-robin.  Offsets are the batch id in the high bits over
                 # Spark's unique row id (task << 33 | row), so they are unique and
