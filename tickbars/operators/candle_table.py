@@ -38,12 +38,6 @@ def read_candles(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CANDLE_COLUMNS)
 
 
-def read_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
-    """Stored candles of the given days only (a partition-pruned read when ``days`` is small)."""
-    stored = spark.read.parquet(path)
-    return stored.join(F.broadcast(days), "day", "left_semi").select(*CANDLE_COLUMNS)
-
-
 def merge(spark: SparkSession, path: str, revised: DataFrame) -> None:
     """Upsert ``revised`` candles by (symbol, window_start) into the table at ``path``.
 

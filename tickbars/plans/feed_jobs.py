@@ -48,7 +48,9 @@ def schema_enforce(spark: SparkSession, tables_dir: str, strict: bool = False) -
     rejects, with their reason, to the quarantine ``accepted=false/`` under a
     fresh folder in the shared folder.  The result is read back from there.
     """
-    judged = feed.enforce_schema(read_frames(spark, tables_dir), strict=strict)
+    from tickbars.sources.sizing import spread
+
+    judged = feed.enforce_schema(spread(read_frames(spark, tables_dir)), strict=strict)
     out = new_output_dir(spark, "schema-enforce")
     judged.write.mode("overwrite").partitionBy("accepted").parquet(out)
     stored = spark.read.parquet(out)

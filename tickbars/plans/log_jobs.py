@@ -48,13 +48,27 @@ def avro_decode(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 def decode_with_quarantine(spark: SparkSession, log: DataFrame, topic: str = DEFAULT_TOPIC) -> tuple[DataFrame, DataFrame]:
     """Permissively decoded trades of ``topic`` and the stored quarantine of undecodable rows.
 
-    The quarantine is written once to the shared folder and read back, so it
-    can be counted and replayed; the trades are a lazy DataFrame.
+    Payloads are decoded once: every non-null row is written with its decode
+    result to the shared folder, partitioned by ``decoded``, and both sides are
+    read back from there (the quarantine keeps the payload bytes and the
+    reason, so it can be counted and replayed).
     """
     rows = log_ops.topic_rows(log, topic)
-    quarantine_path = new_output_dir(spark, "decode-quarantine")
-    wire.undecodable_rows(rows).write.mode("overwrite").parquet(quarantine_path)
-    return wire.decode_log(rows, wire.PERMISSIVE), spark.read.parquet(quarantine_path)
+    path = new_output_dir(spark, "decoded-log")
+    decoded = wire.with_decoded(rows)
+    err = F.col(f"{wire.DECODED}.error")
+    decoded.select(
+        "topic", "partition", "offset",
+        F.when(err.isNotNull(), F.col("value")).alias("value"),
+        err.alias("error"),
+        *[F.col(f"{wire.DECODED}.{c}").alias(c) for c in wire.TRADE_COLUMNS],
+        err.isNull().alias("decoded"),
+    ).write.mode("overwrite").partitionBy("decoded").parquet(path)
+    # Partition values read back as text; each filter prunes to one folder.
+    stored = spark.read.parquet(path).withColumn("decoded", F.col("decoded").cast("boolean"))
+    trades = stored.where(F.col("decoded")).select("topic", "partition", "offset", *wire.TRADE_COLUMNS)
+    quarantine = stored.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error")
+    return trades, quarantine
 
 
 def avro_decode_permissive(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
