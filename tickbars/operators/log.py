@@ -54,7 +54,7 @@ def trades_with_log_time(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
 # ---------------------------------------------------------------- log health
 
 
-def offset_gaps(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+def offset_gaps(log: DataFrame) -> DataFrame:
     """Per (topic, partition): rows, offset extremes, missing offsets and gap count.
 
     A gap is a pair of consecutive present offsets more than one apart, so the
