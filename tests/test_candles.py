@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 from tickbars.functions.time import MINUTE_MS
 from tickbars.operators import candles
 from tickbars.plans import candle_jobs

@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 from tickbars.operators import feed
 from tickbars.plans import feed_jobs
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 from tickbars.functions import avro
 from tickbars.operators import log as log_ops
 from tickbars.operators import wire
