@@ -1,8 +1,8 @@
 """Streaming jobs over the stored tables, each read as an unbounded stream of its files.
 
-Each function takes ``(spark, tables_dir)``, drains the stream with an
-``availableNow`` trigger (production runs use a processing-time trigger and
-never stop) and returns what the stream wrote, read back as a DataFrame.
+Each function takes ``(spark, tables_dir)``, drains the stream and returns what it
+wrote, read back as a DataFrame.  To keep a stream running, use
+``streaming.live.start_update_log``.
 Output and checkpoint folders are fresh folders under the shared folder.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.schemas import LOG_RECORD
+from tickbars.schemas import FRAME, LOG_RECORD
 from tickbars.sources.frames import stream_frames, stream_parquet
 from tickbars.sources.tables import new_output_dir, table_path
 from tickbars.streaming import frames as frame_streams
@@ -24,11 +24,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
 
 
 def live_candles(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:
-    """The live candle stream over the log; the latest emitted row of every candle."""
+    """The live candle stream over the log; the latest emitted row of every candle.
+
+    A second stream over the same rows sets undecodable payloads aside.
+    """
     folder = new_output_dir(spark, "live-candles")
-    run = live.run_update_log(
-        spark, stream_table(spark, tables_dir, "trade_log", LOG_RECORD), f"{folder}/updates", f"{folder}/checkpoint", topic
-    )
+    log = stream_table(spark, tables_dir, "trade_log", LOG_RECORD)
+    run = live.run_update_log(spark, log, f"{folder}/updates", f"{folder}/checkpoint", topic)
+    live.run_quarantine(spark, log, f"{folder}/quarantine", f"{folder}/quarantine-checkpoint", topic)
     return live.latest(live.read_update_log(spark, run.output))
 
 
@@ -53,19 +56,11 @@ def frame_ingest_stream(spark: SparkSession, tables_dir: str, topic: str = "trad
 def stream_frame_dedup(spark: SparkSession, tables_dir: str, window_ms: int = 600_000) -> DataFrame:
     """Landed frames streamed through the watermark-bounded de-duplication."""
     folder = new_output_dir(spark, "frame-dedup")
-    kept = frame_streams.dedup_frames(stream_frames(spark, tables_dir), window_ms)
-    query = (
-        kept.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{folder}/frames")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    query = frame_streams.run_dedup(
+        stream_frames(spark, tables_dir), f"{folder}/frames", f"{folder}/landed", f"{folder}/checkpoint", window_ms
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.parquet(f"{folder}/frames")
+    live.finish(query)
+    return spark.read.schema(FRAME).parquet(f"{folder}/frames")
 
 
 def candle_sink(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:

@@ -7,77 +7,77 @@ idempotent per batch: a batch's messages are written to their own folder
 ``batch=N`` of the log table, replaced wholesale if the batch is replayed
 after a failure, so a restart never loses or repeats a trade.
 
-De-duplication keeps, per (frame_id, text), only the time the key was last
-seen, in Spark's state store via ``applyInPandasWithState``; an event-time
-timeout drops a key's state once the watermark on landing time has moved past
-it, which bounds the state by the watermark.
+De-duplication compares each batch with the recent landings that the batch before
+handed on, bounded by a watermark on landing time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.functions import avro
 from tickbars.operators import feed
+from tickbars.operators import log as log_ops
 from tickbars.schemas import FRAME
+from tickbars.streaming.live import finish
 
 # ---------------------------------------------------------------- de-duplication
 
-DEDUP_STATE = T.StructType([T.StructField("last_us", T.LongType(), False)])
-
-
-def _dedup_group(window_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = pd.concat(list(batches), ignore_index=True)
-        times = pd.to_datetime(frames["received_at"])
-        us = times.astype("int64") // 1000 if times.dt.tz is None else times.dt.tz_convert("UTC").astype("int64") // 1000
-        frames = frames.assign(_us=us.values).sort_values("_us", kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in frames["_us"]:
-            keep.append(last is None or t - last > window_us)
-            last = t
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000) + window_us // 1000 + 1)
-        kept = frames[keep].drop(columns=["_us"])
-        if len(kept):
-            yield kept
-
-    return step
-
-
-def dedup_frames(frames: DataFrame, window_ms: int = 600_000) -> DataFrame:
-    """Drop a frame when the same (frame_id, text) landed at most ``window_ms`` before it.
-
-    Frames without an id pass untouched.  The watermark on ``received_at`` is
-    ``window_ms``: once it passes a key's last landing plus the window, no
-    later copy can be dropped by it and the key's state is removed.
+LANDED = "frame_id long, text binary, received_at timestamp"
+
+
+def _dedup_batch(output: str, landed: str, window_ms: int):
+    window_us = F.lit(window_ms * 1000)
+
+    def write(frames: DataFrame, batch_id: int) -> None:
+        spark = frames.sparkSession
+        frames = frames.select(*FRAME.fieldNames())
+        named = frames.where("frame_id is not null").withColumn("text", F.unhex(F.sha2("value", 256)))
+        before = spark.createDataFrame([], LANDED)
+        if batch_id:
+            before = spark.read.schema(LANDED).parquet(f"{landed}/batch={batch_id - 1}")
+        both = named.withColumn("new", F.lit(True)).unionByName(before.withColumn("new", F.lit(False)), allowMissingColumns=True)
+        copies = Window.partitionBy("frame_id", "text").orderBy("received_at", "new")
+        gap = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(copies))
+        kept = both.withColumn("gap", gap).where(F.col("new") & (F.col("gap").isNull() | (F.col("gap") > window_us)))
+        out = kept.select(*FRAME.fieldNames()).unionByName(frames.where("frame_id is null"))
+        out.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        # The watermark bounds what later batches compare with: landings of the last window.
+        newest = both.agg(F.max(F.unix_micros("received_at")).alias("newest"))
+        recent = both.join(F.broadcast(newest), how="inner", on=F.unix_micros("received_at") >= F.col("newest") - window_us)
+        recent.select("frame_id", "text", "received_at").distinct().write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+
+    return write
+
+
+def run_dedup(
+    frame_stream: DataFrame, output: str, landed: str, checkpoint: str, window_ms: int = 600_000, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start a stream that drops repeated frames and writes the others to ``output``.
+
+    A frame is dropped when the same (frame_id, text) landed at most ``window_ms``
+    before it.  Frames without an id pass untouched, and so do new frames however late
+    they land.  Each batch compares its frames with each other and with the landings of
+    the last ``window_ms``, which it hands on in the folder ``landed``; a copy that lands
+    out of order by more than that may pass.  A replayed batch replaces what it wrote.
     """
-    marked = frames.withWatermark("received_at", f"{window_ms} milliseconds")
-    with_id = marked.where(F.col("frame_id").isNotNull())
-    without_id = marked.where(F.col("frame_id").isNull())
-    kept = with_id.groupBy("frame_id", "value").applyInPandasWithState(
-        _dedup_group(window_ms * 1000),
-        outputStructType=FRAME,
-        stateStructType=DEDUP_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return kept.unionByName(without_id.select(*FRAME.fieldNames()))
+    writer = frame_stream.writeStream.foreachBatch(_dedup_batch(output, landed, window_ms))
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 # ---------------------------------------------------------------- ingest
 
 
+def _next_offsets(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame | None:
+    """Next free offset per partition after the batches before ``batch_id``, so a replay gives the same numbers."""
+    if not batch_id:
+        return None
+    ends = spark.read.schema("partition int, next_offset long, batch long").parquet(f"{log_path}-offsets")
+    return ends.where(F.col("batch") < batch_id).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+
+
 def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: int):
     def write(frames: DataFrame, batch_id: int) -> None:
         judged = feed.enforce_schema(frames).persist()
@@ -86,18 +86,12 @@ def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: i
             accepted = avro.with_encoded(
                 feed.accepted_trades(judged).select("trade_conditions", "symbol", "price", "volume", "timestamp")
             )
-            messages = accepted.select(
-                F.lit(None).cast("binary").alias("key"),
-                "value",
-                F.lit(topic).alias("topic"),
-                # Spread round-robin.  Offsets are the batch id in the high bits over
-                # Spark's unique row id (task << 33 | row), so they are unique and
-                # grow from batch to batch for up to 2**11 tasks per batch.
-                F.pmod(F.monotonically_increasing_id(), F.lit(partitions)).cast("int").alias("partition"),
-                (F.shiftleft(F.lit(batch_id).cast("long"), 44) + F.monotonically_increasing_id()).alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-            )
-            messages.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+            messages = accepted.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
+            placed = log_ops.assign_offsets(messages, _next_offsets(frames.sparkSession, log_path, batch_id), partitions)
+            placed = placed.withColumn("timestamp", F.current_timestamp())
+            placed.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+            ends = placed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+            ends.write.mode("overwrite").parquet(f"{log_path}-offsets/batch={batch_id}")
         finally:
             judged.unpersist()
 
@@ -120,9 +114,7 @@ def run_ingest(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query)
 
 
 def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:

@@ -19,14 +19,17 @@ sink by a second query over the same source.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickbars.functions.time import MINUTE_MS, event_time, interval_string
 from tickbars.operators import candles, wire
-from tickbars.schemas import CANDLE_COLUMNS
+from tickbars.schemas import CANDLE, CANDLE_COLUMNS
 
 DELAY_MS = MINUTE_MS
 
@@ -88,27 +91,94 @@ def _batch_writer(output: str, console: bool = False):
         path = f"{output}/batch_id={batch_id}"
         batch.select(*CANDLE_COLUMNS).write.mode("overwrite").parquet(path)
         if console:
-            # Like Spark's console sink: the batch's updated candles, every row, untruncated.
-            stored = batch.sparkSession.read.parquet(path)
-            print(f"-------- batch {batch_id} --------")
-            stored.show(n=stored.count(), truncate=False)
+            # Every row, untruncated; one partition at a time comes to the driver.
+            print(f"-------- batch {batch_id} --------\n" + " | ".join(CANDLE_COLUMNS))
+            for row in batch.sparkSession.read.schema(CANDLE).parquet(path).toLocalIterator():
+                print(" | ".join(map(str, row)))
 
     return write
 
 
-def _progress_rows(query) -> list[dict]:
-    rows = []
-    for p in query.recentProgress:
-        event = p.eventTime or {}
-        rows.append(
-            {
+class BatchLog(StreamingQueryListener):
+    """Keeps the progress of every micro-batch of the queries that run while it listens.
+
+    A query itself remembers its last hundred updates only.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.rows: dict[str, dict[int, dict]] = defaultdict(dict)
+        self.ended: dict[str, Event] = defaultdict(Event)
+
+    def __enter__(self) -> BatchLog:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *exc) -> bool:
+        self.spark.streams.removeListener(self)
+        return False
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        times = p.eventTime or {}
+        before = self.rows[str(p.runId)].get(int(p.batchId))
+        if before is None or p.numInputRows:
+            self.rows[str(p.runId)][int(p.batchId)] = {
                 "batch_id": int(p.batchId),
                 "input_rows": int(p.numInputRows),
-                "watermark": event.get("watermark"),
-                "max_event_time": event.get("max"),
+                "watermark": times.get("watermark"),
+                "max_event_time": times.get("max"),
             }
-        )
-    return rows
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def finish(self, query: StreamingQuery) -> list[dict]:
+        """Wait for the query to end and return its batches in order."""
+        finish(query)
+        # Updates are delivered in order, the end of the query last.
+        if not self.ended[str(query.runId)].wait(timeout=120):
+            raise TimeoutError("the stream ended, but its last updates did not arrive")
+        rows = self.rows[str(query.runId)]
+        return [rows[batch] for batch in sorted(rows)]
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until the query stops; raise the error that stopped it, if any."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def start_update_log(
+    log_stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    topic: str = "trades",
+    delay_ms: int = DELAY_MS,
+    name: str | None = None,
+    console: bool = False,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the candle stream and return the running query; it goes on until ``stop()`` is called.
+
+    Updated candles of each batch go to ``output``.  ``trigger`` takes the options of
+    Spark's ``trigger``, such as ``{"processingTime": "10 seconds"}``; without it a
+    batch starts as soon as the last one ends.  How much a batch reads is an option of
+    the source.
+    """
+    updates = candle_updates(decoded_trades(log_stream, topic), delay_ms)
+    writer = updates.writeStream.outputMode("update").foreachBatch(_batch_writer(output, console))
+    writer = writer.option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def run_update_log(
@@ -123,24 +193,12 @@ def run_update_log(
 ) -> StreamRun:
     """Run the candle stream over everything available now; write the update log to ``output``.
 
-    The trigger is ``availableNow``: the query drains the backlog in as many
-    batches as the source's rate limit gives, then stops; started again on
-    the same checkpoint it resumes where it left off.
+    The query drains the backlog in as many batches as the source's rate limit
+    gives, then stops; started again on the same checkpoint it resumes where it left off.
     """
-    updates = candle_updates(decoded_trades(log_stream, topic), delay_ms)
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output, console))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return StreamRun(output, checkpoint, _progress_rows(query))
+    with BatchLog(spark) as batches:
+        query = start_update_log(log_stream, output, checkpoint, topic, delay_ms, name, console, {"availableNow": True})
+        return StreamRun(output, checkpoint, batches.finish(query))
 
 
 def run_trade_tap(
@@ -169,9 +227,7 @@ def run_trade_tap(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query)
 
 
 def run_final_candles(
@@ -196,10 +252,8 @@ def run_final_candles(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return StreamRun(output, checkpoint, _progress_rows(query))
+    finish(query)
+    return StreamRun(output, checkpoint)
 
 
 def run_quarantine(spark: SparkSession, log_stream: DataFrame, output: str, checkpoint: str, topic: str = "trades") -> None:
@@ -214,9 +268,7 @@ def run_quarantine(spark: SparkSession, log_stream: DataFrame, output: str, chec
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query)
 
 
 # ---------------------------------------------------------------- reading what a run left
@@ -245,15 +297,3 @@ def revision_counts(updates: DataFrame) -> DataFrame:
         F.min("batch_id").alias("first_batch"),
         F.max("batch_id").alias("last_batch"),
     )
-
-
-def progress_frame(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Per micro-batch: input rows, the watermark in force and the newest event time seen."""
-    rows = [(r["batch_id"], r["input_rows"], r["watermark"], r["max_event_time"]) for r in run.progress]
-    df = spark.createDataFrame(rows, "batch_id long, input_rows long, watermark string, max_event_time string")
-    return df.select(
-        "batch_id",
-        "input_rows",
-        F.coalesce(F.col("watermark").cast("timestamp"), F.timestamp_seconds(F.lit(0))).alias("watermark"),
-        F.col("max_event_time").cast("timestamp").alias("max_event_time"),
-    )
