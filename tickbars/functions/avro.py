@@ -207,10 +207,9 @@ def with_encoded(df: DataFrame, out: str = "value", fields: list[str] | None = N
     trade field names).  A null required field fails the job, or with
     ``strict=False`` gives a null datum.
     """
-    from tickbars.sources.sizing import spread
 
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.BinaryType(), True)])
-    return spread(df).mapInArrow(lambda it: encode_batches(it, out, fields, strict), schema)
+    return df.mapInArrow(lambda it: encode_batches(it, out, fields, strict), schema)
 
 
 # ---------------------------------------------------------------- decoding
@@ -335,7 +334,6 @@ def with_decoded(df: DataFrame, value: str = "value", out: str = "_decoded") ->
     Runs as ``mapInArrow``: each task decodes whole Arrow batches in one
     Python worker, with no shuffle; it works on batch and streaming frames.
     """
-    from tickbars.sources.sizing import spread
 
     schema = T.StructType(df.schema.fields + [T.StructField(out, DECODED, False)])
-    return spread(df).mapInArrow(lambda it: decode_batches(it, value, out), schema)
+    return df.mapInArrow(lambda it: decode_batches(it, value, out), schema)

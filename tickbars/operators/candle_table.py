@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickbars.functions.time import utc_day_of
-from tickbars.schemas import CANDLE_COLUMNS
+from tickbars.schemas import CANDLE, CANDLE_COLUMNS
 from tickbars.sources.tables import new_output_dir
 
 KEY = ["symbol", "window_start"]
+TABLE = T.StructType([*CANDLE.fields, T.StructField("day", T.DateType())])
 
 
 def write_days(candles: DataFrame, path: str) -> None:
@@ -26,7 +28,7 @@ def write_days(candles: DataFrame, path: str) -> None:
     (
         candles.select(*CANDLE_COLUMNS)
         .withColumn("day", utc_day_of("window_start"))
-        .repartition("day")
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -35,7 +37,7 @@ def write_days(candles: DataFrame, path: str) -> None:
 
 
 def read_candles(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CANDLE_COLUMNS)
+    return spark.read.schema(TABLE).parquet(path).select(*CANDLE_COLUMNS)
 
 
 def merge(spark: SparkSession, path: str, revised: DataFrame) -> None:
@@ -48,10 +50,10 @@ def merge(spark: SparkSession, path: str, revised: DataFrame) -> None:
     revised = revised.select(*CANDLE_COLUMNS).withColumn("day", utc_day_of("window_start"))
     staging = new_output_dir(spark, "candle-merge")
     revised.write.mode("overwrite").parquet(staging + "/revised")
-    revised = spark.read.parquet(staging + "/revised")
+    revised = spark.read.schema(revised.schema).parquet(staging + "/revised")
     days = revised.select("day").distinct()
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(TABLE).parquet(path)
     kept = stored.join(days, "day", "left_semi").join(revised.select(*KEY), KEY, "left_anti")
     merged = kept.select(*CANDLE_COLUMNS).unionByName(revised.select(*CANDLE_COLUMNS))
     merged.write.mode("overwrite").parquet(staging + "/merged")
-    write_days(spark.read.parquet(staging + "/merged"), path)
+    write_days(spark.read.schema(merged.schema).parquet(staging + "/merged"), path)

@@ -179,7 +179,7 @@ def delivery_reconcile(reports: DataFrame, log: DataFrame) -> DataFrame:
     One full outer join on (topic, partition, offset): a shuffle of both sides
     on the message id, evenly spread.
     """
-    delivered = reports.where(F.col("error").isNull() & F.col("offset").isNotNull()).select(
+    delivered = reports.where(F.col("error").isNull()).select(
         "topic", "partition", "offset", "msg_id", F.lit(True).alias("_reported")
     )
     rows = log.select("topic", "partition", "offset", F.lit(True).alias("_logged"))

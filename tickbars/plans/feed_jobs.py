@@ -48,12 +48,10 @@ def schema_enforce(spark: SparkSession, tables_dir: str, strict: bool = False) -
     rejects, with their reason, to the quarantine ``accepted=false/`` under a
     fresh folder in the shared folder.  The result is read back from there.
     """
-    from tickbars.sources.sizing import spread
-
-    judged = feed.enforce_schema(spread(read_frames(spark, tables_dir)), strict=strict)
+    judged = feed.enforce_schema(read_frames(spark, tables_dir), strict=strict)
     out = new_output_dir(spark, "schema-enforce")
     judged.write.mode("overwrite").partitionBy("accepted").parquet(out)
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(judged.schema).parquet(out)
     return stored.select("frame_id", "pos", F.col("accepted").cast("boolean").alias("accepted"), "reject_reason")
 
 
@@ -135,12 +133,11 @@ def judge_and_store(spark: SparkSession, frames: DataFrame, name: str) -> tuple[
     reason) are read back from there, so the JSON is parsed a single time and
     later steps start from stored data.
     """
-    from tickbars.sources.sizing import spread
-
     out = new_output_dir(spark, name)
-    feed.enforce_schema(spread(frames)).write.mode("overwrite").partitionBy("accepted").parquet(out)
-    # Partition values read back as text; the filters prune to one folder each.
-    stored = spark.read.parquet(out).withColumn("accepted", F.col("accepted").cast("boolean"))
+    judged = feed.enforce_schema(frames)
+    judged.write.mode("overwrite").partitionBy("accepted").parquet(out)
+    # The filters prune to one folder each.
+    stored = spark.read.schema(judged.schema).parquet(out)
     accepted = stored.where(F.col("accepted")).drop("accepted", "reject_reason")
     quarantine = stored.where(~F.col("accepted")).drop("accepted")
     return accepted, quarantine
@@ -169,7 +166,8 @@ def frame_ingest(spark: SparkSession, tables_dir: str, topic: str = "trades", pa
     from tickbars.sources import log_table
 
     path = new_output_dir(spark, "ingest-log")
-    ingest(spark, read_frames(spark, tables_dir), path, topic, partitions)
+    report, _ = ingest(spark, read_frames(spark, tables_dir), path, topic, partitions)
+    report.write.parquet(f"{path}-report")
     return log_table.read_log(spark, path).select(*log_table.MESSAGE_COLUMNS)
 
 
@@ -178,7 +176,8 @@ def frame_ingest_keyed(spark: SparkSession, tables_dir: str, topic: str = "trade
     from tickbars.sources import log_table
 
     path = new_output_dir(spark, "ingest-log-keyed")
-    ingest(spark, read_frames(spark, tables_dir), path, topic, partitions, keyed=True)
+    report, _ = ingest(spark, read_frames(spark, tables_dir), path, topic, partitions, keyed=True)
+    report.write.parquet(f"{path}-report")
     return log_table.read_log(spark, path).select(*log_table.MESSAGE_COLUMNS)
 
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickbars.functions import avro
-from tickbars.functions.time import utc_day_of
+from tickbars.functions.time import MINUTE_MS, utc_day_of, window_start_ms
 from tickbars.operators import candle_table, candles, wire
 from tickbars.operators import log as log_ops
+from tickbars.schemas import LOG_RECORD
 from tickbars.sources import log_table
 from tickbars.sources.tables import new_output_dir, read_table
 
@@ -57,15 +59,16 @@ def decode_with_quarantine(spark: SparkSession, log: DataFrame, topic: str = DEF
     path = new_output_dir(spark, "decoded-log")
     decoded = wire.with_decoded(rows)
     err = F.col(f"{wire.DECODED}.error")
-    decoded.select(
+    judged = decoded.select(
         "topic", "partition", "offset",
         F.when(err.isNotNull(), F.col("value")).alias("value"),
         err.alias("error"),
         *[F.col(f"{wire.DECODED}.{c}").alias(c) for c in wire.TRADE_COLUMNS],
         err.isNull().alias("decoded"),
-    ).write.mode("overwrite").partitionBy("decoded").parquet(path)
-    # Partition values read back as text; each filter prunes to one folder.
-    stored = spark.read.parquet(path).withColumn("decoded", F.col("decoded").cast("boolean"))
+    )
+    judged.write.mode("overwrite").partitionBy("decoded").parquet(path)
+    # Each filter prunes to one folder.
+    stored = spark.read.schema(judged.schema).parquet(path)
     trades = stored.where(F.col("decoded")).select("topic", "partition", "offset", *wire.TRADE_COLUMNS)
     quarantine = stored.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error")
     return trades, quarantine
@@ -111,7 +114,7 @@ def _published(spark: SparkSession, path: str) -> DataFrame:
 def log_publish(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, partitions: int = 8) -> DataFrame:
     """Every trade record published to a fresh log table with a null key."""
     path = new_output_dir(spark, "log")
-    publish(_records(spark, tables_dir), path, topic, partitions)
+    publish(_records(spark, tables_dir), path, topic, partitions).write.parquet(f"{path}-report")
     return _published(spark, path)
 
 
@@ -120,7 +123,7 @@ def log_publish_keyed(
 ) -> DataFrame:
     """Every trade record published keyed by symbol, in ``seq`` order within each partition."""
     path = new_output_dir(spark, "log-keyed")
-    publish_keyed(_records(spark, tables_dir), path, ["seq"], topic, partitions)
+    publish_keyed(_records(spark, tables_dir), path, ["seq"], topic, partitions).write.parquet(f"{path}-report")
     return _published(spark, path)
 
 
@@ -137,7 +140,7 @@ def archive(log: DataFrame, path: str) -> None:
     """
     (
         log.withColumn("day", utc_day_of("timestamp"))
-        .repartition("topic", "day")
+        .hint("rebalance", "topic", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "day")
@@ -146,11 +149,8 @@ def archive(log: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.option("basePath", path).parquet(path)
-    return stored.select(
-        "key", "value", F.col("topic").cast("string").alias("topic"), "partition", "offset", "timestamp",
-        F.col("day").cast("date").alias("day"),
-    )
+    columns = T.StructType([*LOG_RECORD.fields, T.StructField("day", T.DateType())])
+    return spark.read.schema(columns).parquet(path).select(*LOG_RECORD.fieldNames(), "day")
 
 
 def log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,9 +269,11 @@ def upsert_new_rows(spark: SparkSession, log: DataFrame, new_rows: DataFrame, ta
     touched keys), then merged by (symbol, window_start).
     """
     new_trades, _ = decode_with_quarantine(spark, new_rows, topic)
-    touched = log_candles(new_trades).select("symbol", "window_start").distinct()
+    minute = window_start_ms("timestamp", MINUTE_MS).alias("_minute")
+    touched = candles.valid_trades(new_trades).select("symbol", minute).distinct()
     all_trades, _ = decode_with_quarantine(spark, log, topic)
-    revised = log_candles(all_trades).join(touched, ["symbol", "window_start"], "left_semi")
+    affected = all_trades.withColumn("_minute", minute).join(touched, ["symbol", "_minute"], "left_semi")
+    revised = log_candles(affected.drop("_minute"))
     candle_table.merge(spark, table_path, revised)
 
 
@@ -331,7 +333,7 @@ FROM r FULL OUTER JOIN l ON r.topic = l.topic AND r."partition" IS NOT DISTINCT
 """
 
 DELIVERY_RECONCILE_SQL = """
-WITH d AS (SELECT topic, "partition", "offset", msg_id FROM delivery_reports WHERE error IS NULL AND "offset" IS NOT NULL)
+WITH d AS (SELECT topic, "partition", "offset", msg_id FROM delivery_reports WHERE error IS NULL)
 SELECT coalesce(t.topic, d.topic) AS topic, coalesce(t."partition", d."partition") AS "partition",
        coalesce(t."offset", d."offset") AS "offset", d.msg_id,
        CASE WHEN t.topic IS NULL THEN 'missing_from_log' WHEN d.topic IS NULL THEN 'unreported' ELSE 'matched' END AS status

@@ -28,8 +28,10 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     """The log table at ``path`` with the declared record schema, or None when there is none yet."""
     try:
         return spark.read.schema(LOG_RECORD).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,7 +75,7 @@ def append(
         F.current_timestamp().alias("timestamp"),
     )
     out.write.mode("append").parquet(path)
-    return append_report(spark, path, topic, base, messages)
+    return append_report(spark, path, topic, base, placed)
 
 
 def append_report(spark: SparkSession, path: str, topic: str, base: DataFrame | None, offered: DataFrame) -> DataFrame:
@@ -88,8 +90,11 @@ def append_report(spark: SparkSession, path: str, topic: str, base: DataFrame |
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
     )
-    total = offered.count()
-    return per_partition.withColumn("offered_total", F.lit(total))
+    # ``offered`` holds the numbered messages, stored before they were written.
+    counts = offered.groupBy("partition").agg(F.count(F.lit(1)).alias("offered"))
+    return counts.join(per_partition, "partition", "left").select(
+        "partition", "offered", F.coalesce("written", F.lit(0)).alias("written"), "first_offset", "last_offset"
+    )
 
 
 def write_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:

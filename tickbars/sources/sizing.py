@@ -49,18 +49,3 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     if cap > 0 and size is not None and size <= cap:
         return F.broadcast(df)
     return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
-
-    For CPU-heavy per-row steps (Avro in Python) on inputs read as a few large
-    splits.  A stream, or an input that already has enough partitions (any
-    large table), is returned unchanged, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
