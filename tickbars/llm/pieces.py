@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from math import inf, log
@@ -37,6 +38,21 @@ REMEMBERED = 1 << 19
 LONGEST_REMEMBERED = 64
 
 
+class _Memory(dict):
+    """Ids of words as bytes, worked out when first asked for; long words are not kept."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = array("i", self.encode(word)).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class Pieces:
     """The pieces of one model file, with encoder and decoder."""
 
@@ -97,7 +113,7 @@ class Pieces:
         automaton = ahocorasick.Automaton()
         for i, score in scores.items():
             text = self._parsed.pieces[i].piece.replace(SPACE, " ")
-            automaton.add_word(text, (len(text), score, i))
+            automaton.add_word(text, (1 - len(text), score, (len(text), i)))
         self._single = {text for text in automaton if len(text) == 1}
         self._joined = any(" " in text.lstrip(" ") for text in automaton)
         automaton.make_automaton()
@@ -115,10 +131,10 @@ class Pieces:
                 if text[done - 1] not in single and best[done - 1] + unknown > best[done]:
                     best[done], back[done] = best[done - 1] + unknown, None
             if found:
-                length, score, i = found
-                score += best[end + 1 - length]
+                before, score, step = found
+                score += best[end + before]
                 if score > best[end + 1]:
-                    best[end + 1], back[end + 1] = score, (length, i)
+                    best[end + 1], back[end + 1] = score, step
 
     def _best(self, text: str) -> list[int]:
         """Ids of the best-scoring pieces that spell ``text``."""
@@ -127,11 +143,12 @@ class Pieces:
         best = [0.0] + [-inf] * size
         back: list = [None] * (size + 1)
         if self._single.issuperset(text):
-            for end, (length, score, i) in automaton.iter(text):
-                score += best[end + 1 - length]
-                if score > best[end + 1]:
-                    best[end + 1] = score
-                    back[end + 1] = length, i
+            for end, (before, score, step) in automaton.iter(text):
+                score += best[end + before]
+                end += 1
+                if score > best[end]:
+                    best[end] = score
+                    back[end] = step
         else:
             self._best_with_unknown(text, best, back)
         ids: list[int] = []
@@ -148,29 +165,22 @@ class Pieces:
         return ids
 
     @cached_property
-    def _memory(self) -> dict[str, list[int]]:
-        return {}
+    def _memory(self) -> _Memory:
+        return _Memory(self._best)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Piece ids of the text; a space is put before it, as these models expect."""
         if not text:
-            return []
+            return np.empty(0, np.int32)
         self._automaton
         if self._joined:
-            return self._best(" " + text)
+            return np.array(self._best(" " + text), np.int32)
         # No piece goes on after a space, so words can be encoded one by one.
-        words = re.findall(" +[^ ]*", " " + text) if "  " in text or text[0] == " " else [" " + w for w in text.split(" ")]
-        memory, ids = self._memory, []
-        for word in words:
-            found = memory.get(word)
-            if found is None:
-                found = self._best(word)
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(memory) >= REMEMBERED:
-                        memory.clear()
-                    memory[word] = found
-            ids += found
-        return ids
+        if "  " in text or text[0] == " ":
+            words = re.findall(" +[^ ]*", " " + text)
+        else:
+            words = (" " + text.replace(" ", "\0 ")).split("\0") if "\0" not in text else re.findall(" [^ ]*", " " + text)
+        return np.frombuffer(b"".join(map(self._memory.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids spell, without the space put before it."""
@@ -207,7 +217,7 @@ def encode_texts(rows: DataFrame, pieces: Pieces, text: str = "text") -> DataFra
         offsets, parts, null = [0], [], []
         for value in column:
             value = value.as_py()
-            ids = np.array(pieces.encode(value or ""), dtype=np.int32)
+            ids = pieces.encode(value or "")
             parts.append(ids)
             offsets.append(offsets[-1] + len(ids))
             null.append(value is None)
