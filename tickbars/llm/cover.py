@@ -22,12 +22,14 @@ from tickbars.llm.vectors import common_length, matrix, sample_vectors, unit, us
 
 #: Vectors of one block, levels of a tree and the radius of the first.
 BLOCK = 8192
-LEVELS = 5
-WIDEST = 1.0
+LEVELS = 4
+WIDEST = 0.5
 #: Room for rounding in bounds; pairs this near the threshold are decided by their cosine.
-SLACK = 1e-6
+SLACK = 1e-5
 #: Node pairs held at a time.
 FRONTIER = 1 << 20
+#: Top nodes compared with all of the other side at a time.
+STRIP = 1024
 
 
 def _net(rows: np.ndarray, radius: float) -> np.ndarray:
@@ -105,14 +107,17 @@ def near_nodes(a: _Side, b: _Side, cosine: float) -> Iterator[tuple[np.ndarray,
     """
     reach = np.sqrt(2 - 2 * cosine)
     last = len(a.starts) - 1
-    step = max(1, FRONTIER // max(1, len(b.starts[0])))
+    heads_a, heads_b = (side.rows[side.starts[0]].astype(np.float32) for side in (a, b))
+    radius_a, radius_b = a.radius[0], b.radius[0]
+    # Single precision and the widest node of the other side only pick the pairs to look at.
+    least = 1 - np.minimum(reach + SLACK + radius_a + radius_b.max(initial=0), 2) ** 2 / 2 - SLACK
     stack = []
-    for start in range(0, len(a.starts[0]), step):
-        mine = np.arange(start, min(start + step, len(a.starts[0])))
-        dots = a.rows[a.starts[0][mine]] @ b.rows[b.starts[0]].T
-        limit = reach + SLACK + a.radius[0][mine][:, None] + b.radius[0][None, :]
-        i, j = np.nonzero(2 - 2 * dots <= limit * limit)
-        stack.append((0, mine[i], j))
+    for start in range(0, len(heads_a), STRIP):
+        from_ = start if a is b else 0
+        dots = heads_a[start : start + STRIP] @ heads_b[from_:].T
+        i, j = np.nonzero(dots >= least[start : start + STRIP, None].astype(np.float32))
+        near = 2 - 2 * dots[i, j] <= (reach + 2 * SLACK + radius_a[i + start] + radius_b[j + from_]) ** 2
+        stack.append((0, i[near] + start, j[near] + from_))
         while stack:
             level, i, j = stack.pop()
             if a is b:
