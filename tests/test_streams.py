@@ -1,0 +1,134 @@
+"""Streams on small made-up files: every batch is recorded, offsets are sound, streams stop on request."""
+
+import time
+from datetime import datetime, timedelta, timezone
+
+import pytest
+from pyspark.sql import functions as F
+
+from tickbars.functions import avro
+from tickbars.schemas import FRAME, LOG_RECORD
+from tickbars.sources.frames import stream_parquet
+from tickbars.streaming import frames as frame_streams
+from tickbars.streaming import live, reports
+
+START = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+
+def _land_trades(spark, folder, trades, part):
+    """Made-up trades (symbol, price, ms) as one log file."""
+    rows = [(None, s, p, 1.0, t, i) for i, (s, p, t) in enumerate(trades)]
+    schema = "trade_conditions array<string>, symbol string, price double, volume double, timestamp long, offset long"
+    encoded = avro.with_encoded(spark.createDataFrame(rows, schema)).select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        F.lit("trades").alias("topic"),
+        F.lit(part).alias("partition"),
+        "offset",
+        F.timestamp_millis("timestamp").alias("timestamp"),
+    )
+    encoded.select(*LOG_RECORD.fieldNames()).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.filterwarnings("ignore")
+def test_more_than_a_hundred_batches_are_all_reported(spark, tmp_path):
+    landing = str(tmp_path / "log")
+    minutes = 130
+    rows = [("A", 1.0 + m, int(START.timestamp() * 1000) + m * 60_000) for m in range(minutes)]
+    late = ("A", 9.0, rows[0][2])
+    trades = spark.createDataFrame([(m, *r) for m, r in enumerate(rows)] + [(minutes, *late)], "m int, s string, p double, t long")
+    payload = avro.with_encoded(
+        trades.select(
+            F.lit(None).cast("array<string>").alias("trade_conditions"),
+            F.col("s").alias("symbol"),
+            F.col("p").alias("price"),
+            F.lit(1.0).alias("volume"),
+            F.col("t").alias("timestamp"),
+            "m",
+        )
+    )
+    log = payload.select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        F.lit("trades").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("m").cast("long").alias("offset"),
+        F.timestamp_millis("timestamp").alias("timestamp"),
+    )
+    # One file per trade; the files' names and times follow the offsets.
+    log.repartitionByRange(minutes + 1, "offset").sortWithinPartitions("offset").write.parquet(landing)
+    import os
+
+    for i, name in enumerate(sorted(n for n in os.listdir(landing) if n.endswith(".parquet"))):
+        os.utime(f"{landing}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def stream():
+        return stream_parquet(spark, landing, LOG_RECORD, glob="*.parquet", max_files_per_trigger=1)
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        run = reports.run_backlog(spark, stream, str(tmp_path / "run"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    batches = [r["batch_id"] for r in run.watermarks().orderBy("batch_id").collect()]
+    assert len(batches) > 100 and batches == list(range(len(batches)))
+    lost = run.late_trades().collect()
+    assert [(r["offset"], r["batch_id"]) for r in lost] == [(minutes, batches[-1])]
+
+
+def test_a_running_stream_picks_up_new_files_and_stops(spark, tmp_path):
+    landing, out = str(tmp_path / "log"), str(tmp_path / "updates")
+    at = int(START.timestamp() * 1000)
+    _land_trades(spark, landing, [("A", 1.0, at)], 0)
+    stream = stream_parquet(spark, landing, LOG_RECORD, glob="*.parquet")
+    query = live.start_update_log(stream, out, str(tmp_path / "checkpoint"), console=True)
+    try:
+        query.processAllAvailable()
+        _land_trades(spark, landing, [("A", 5.0, at + 1), ("B", 2.0, at)], 1)
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            query.processAllAvailable()
+            found = {r["symbol"]: r["close"] for r in live.latest(live.read_update_log(spark, out)).collect()}
+            if len(found) == 2:
+                break
+        assert query.isActive and found == {"A": 5.0, "B": 2.0}
+    finally:
+        query.stop()
+    assert not query.isActive
+
+
+def _frame(minute, frame_id, value):
+    return frame_id, START + timedelta(minutes=minute), value
+
+
+def test_dedup_over_several_batches_keeps_late_new_frames(spark, tmp_path):
+    landing = str(tmp_path / "frames")
+    # Made up: copies near and far apart, a new frame that lands late, frames without an id.
+    batches = [
+        [_frame(0, 1, "a"), _frame(0, 1, "a"), _frame(5, 1, "a"), _frame(40, 1, "a"), _frame(0, None, "n"), _frame(0, None, "n")],
+        [_frame(45, 1, "a"), _frame(45, 1, "b"), _frame(12, 2, "late")],
+        [_frame(60, 1, "a"), _frame(54, 1, "b")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, FRAME).coalesce(1).write.mode("append").parquet(landing)
+        stream = stream_parquet(spark, landing, FRAME, glob="*.parquet")
+        query = frame_streams.run_dedup(stream, *[str(tmp_path / n) for n in ("out", "landed", "checkpoint")])
+        live.finish(query)
+    out = spark.read.schema(FRAME).parquet(str(tmp_path / "out"))
+    start = int(START.timestamp())
+    found = sorted(((r["t"] - start) // 60, r["frame_id"] or 0, r["value"]) for r in out.withColumn("t", F.unix_seconds("received_at")).collect())
+    assert found == [(0, 0, "n"), (0, 0, "n"), (0, 1, "a"), (12, 2, "late"), (40, 1, "a"), (45, 1, "b"), (60, 1, "a")]
+
+
+def test_streamed_offsets_stay_unique_over_batches(spark, tmp_path):
+    frames = [_frame(0, i, '{"type":"trade","data":[{"s":"A","p":1,"v":2,"t":%d}]}' % i) for i in range(40)]
+    log, aside = str(tmp_path / "log"), str(tmp_path / "aside")
+    write = frame_streams._ingest_batch(log, aside, "trades", 4)
+    for batch in (0, 1, 1, 600_000):
+        write(spark.createDataFrame(frames, FRAME).repartition(3), batch)
+    rows = frame_streams.read_ingested(spark, log).select("partition", "offset").collect()
+    assert len(rows) == len(set(rows)) == 120
+    for part in range(4):
+        offsets = sorted(r["offset"] for r in rows if r["partition"] == part)
+        assert offsets == list(range(len(offsets)))
