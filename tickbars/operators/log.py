@@ -192,6 +192,21 @@ def delivery_reconcile(reports: DataFrame, log: DataFrame) -> DataFrame:
     return joined.select("topic", "partition", "offset", "msg_id", status.alias("status"))
 
 
+def counted_messages(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """(topic, partition, offset, counted): whether a message stands for a trade of its own.
+
+    A message that a delivery report confirms always does.  Of equal payloads in one
+    partition without any such report, only the first does: the others are retries.
+    """
+    place = ["topic", "partition", "offset"]
+    confirmed = reports.where("error is null and offset is not null").select(*place).distinct().withColumn("confirmed", F.lit(True))
+    known = rows.select(*place, F.sha2("value", 256).alias("payload")).join(confirmed, place, "left")
+    group = ["topic", "partition", "payload"]
+    groups = known.groupBy(*group).agg(F.max("confirmed").alias("any_confirmed"), F.min("offset").alias("first"))
+    first = F.col("any_confirmed").isNull() & (F.col("offset") == F.col("first"))
+    return known.join(groups, group).select(*place, (F.col("confirmed").isNotNull() | first).alias("counted"))
+
+
 def delivery_failures(reports: DataFrame) -> DataFrame:
     """Messages none of whose reports is a delivery: attempts, and the latest report's error and topic.
 

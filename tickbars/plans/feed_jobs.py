@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.functions import avro
 from tickbars.functions.time import MINUTE_MS, epoch_millis, event_time, window_start_ms
 from tickbars.operators import feed
+from tickbars.operators import log as log_ops
 from tickbars.sources.frames import read_frames
 from tickbars.sources.tables import new_output_dir, read_table
 
@@ -171,6 +173,25 @@ def frame_ingest(spark: SparkSession, tables_dir: str, topic: str = "trades", pa
     return log_table.read_log(spark, path).select(*log_table.MESSAGE_COLUMNS)
 
 
+def ingest_receipts(spark: SparkSession, tables_dir: str, topic: str = "trades", partitions: int = 8) -> DataFrame:
+    """Every landed frame ingested; for each trade where its message lies, or why it was refused."""
+    path = new_output_dir(spark, "receipt-log")
+    accepted, refused = judge_and_store(spark, read_frames(spark, tables_dir), "receipts-judged")
+    encoded = avro.with_encoded(accepted.drop("received_at"))
+    messages = encoded.select("frame_id", "pos", F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
+    placed = log_ops.assign_offsets(messages, None, partitions).withColumn("timestamp", F.current_timestamp())
+    placed.write.parquet(path)
+    written = spark.read.schema(placed.schema).parquet(path)
+    receipts = written.select(
+        "frame_id", "pos", F.lit("delivered").alias("status"), F.lit(None).cast("string").alias("reason"), "topic", "partition", "offset"
+    ).unionByName(
+        refused.select("frame_id", "pos", F.lit("rejected").alias("status"), F.col("reject_reason").alias("reason")),
+        allowMissingColumns=True,
+    )
+    receipts.groupBy("topic", "partition", "status").count().write.parquet(f"{path}-report")
+    return receipts
+
+
 def frame_ingest_keyed(spark: SparkSession, tables_dir: str, topic: str = "trades", partitions: int = 8) -> DataFrame:
     """Frame ingest onto a log keyed by symbol; each symbol's trades in frame order in one partition."""
     from tickbars.sources import log_table

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import avro
-from tickbars.functions.time import MINUTE_MS, utc_day_of, window_start_ms
+from tickbars.functions.time import MINUTE_MS, event_time, utc_day_of, window_start_ms
 from tickbars.operators import candle_table, candles, wire
 from tickbars.operators import log as log_ops
-from tickbars.schemas import LOG_RECORD
+from tickbars.schemas import CANDLE_COLUMNS, LOG_RECORD
 from tickbars.sources import log_table
 from tickbars.sources.tables import new_output_dir, read_table
 
@@ -127,6 +127,34 @@ def log_publish_keyed(
     return _published(spark, path)
 
 
+def topic_rekey(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, new_topic: str = "trades-by-symbol", partitions: int = 8
+) -> DataFrame:
+    """The relay's log moved to a topic keyed by symbol, with each message's old and new place.
+
+    Messages of a symbol keep their order of log time.  Payloads that do not decode are
+    set aside, and the messages written are counted per partition.
+    """
+    path = new_output_dir(spark, "rekeyed-log")
+    rows = log_ops.topic_rows(read_table(spark, tables_dir, "relay_log"), topic)
+    wire.undecodable_rows(rows).write.parquet(f"{path}-quarantine")
+    decoded = wire.with_decoded(rows).where(F.col(f"{wire.DECODED}.error").isNull())
+    messages = decoded.select(
+        F.encode(F.col(f"{wire.DECODED}.symbol"), "UTF-8").alias("key"),
+        "value",
+        F.lit(new_topic).alias("topic"),
+        "timestamp",
+        F.col("partition").alias("old_partition"),
+        F.col("offset").alias("old_offset"),
+    )
+    ordered = log_ops.keyed_order(messages, partitions, ["timestamp", "old_partition", "old_offset"])
+    placed = log_ops.assign_offsets(ordered, None, partitions, partition_col="partition")
+    placed.write.parquet(path)
+    moved = spark.read.schema(placed.schema).parquet(path)
+    moved.groupBy("topic", "partition").count().write.parquet(f"{path}-report")
+    return moved.select("old_partition", "old_offset", *log_table.MESSAGE_COLUMNS)
+
+
 def log_scan(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """All rows of one topic, every column unchanged."""
     return log_ops.topic_rows(_log(spark, tables_dir), topic)
@@ -243,6 +271,24 @@ def candle_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
     return candle_table.read_candles(spark, path)
 
 
+def retry_free_candles(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Candles of the whole log in which messages written again by producer retries count once."""
+    trades, _ = decode_with_quarantine(spark, _log(spark, tables_dir), topic)
+    payloads = _log(spark, tables_dir).where(F.col("value").isNotNull())
+    counted = log_ops.counted_messages(log_ops.topic_rows(payloads, topic), _reports(spark, tables_dir))
+    judged = candles.valid_trades(trades).join(counted, ["topic", "partition", "offset"])
+    minute = window_start_ms("timestamp", MINUTE_MS)
+    left_out = (
+        judged.where(~F.col("counted"))
+        .groupBy("symbol", event_time(minute).alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("left_out"))
+    )
+    found = log_candles(judged.where("counted").drop("counted"))
+    return found.join(left_out, ["symbol", "window_start"], "left").select(
+        *CANDLE_COLUMNS, F.coalesce("left_out", F.lit(0)).cast("long").alias("left_out")
+    )
+
+
 def rerun_day(spark: SparkSession, log: DataFrame, table_path: str, day: str, topic: str = DEFAULT_TOPIC) -> None:
     """Recompute the candles of UTC ``day`` (YYYY-MM-DD) from all its trades and replace that day only."""
     trades, _ = decode_with_quarantine(spark, log, topic)
@@ -346,3 +392,12 @@ SELECT msg_id, arg_min(topic, (-epoch_us(reported_at), error)) AS topic, count(*
        arg_min(error, (-epoch_us(reported_at), error)) AS error, max(reported_at) AS last_reported
 FROM delivery_reports GROUP BY msg_id HAVING count(*) FILTER (WHERE error IS NULL) = 0
 """
+
+COUNTED_MESSAGES_SQL = """
+WITH ok AS (SELECT DISTINCT topic, "partition", "offset" FROM delivery_reports WHERE error IS NULL),
+l AS (SELECT t."partition", t."offset", t.value, ok.topic IS NOT NULL AS confirmed
+      FROM trade_log t LEFT JOIN ok ON t.topic = ok.topic AND t."partition" = ok."partition" AND t."offset" = ok."offset"
+      WHERE t.topic = 'trades' AND t.value IS NOT NULL)
+SELECT "partition", "offset", confirmed OR (NOT bool_or(confirmed) OVER g AND "offset" = min("offset") OVER g) AS counted
+FROM l WINDOW g AS (PARTITION BY "partition", value)
+"""

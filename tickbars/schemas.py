@@ -90,6 +90,7 @@ TABLE_SCHEMAS = {
     "feed_frames": FRAME,
     "trade_records": TRADE_RECORD,
     "trade_log": LOG_RECORD,
+    "relay_log": LOG_RECORD,
     "delivery_reports": DELIVERY_REPORT,
     "subscriptions": SUBSCRIPTION,
 }
