@@ -214,7 +214,12 @@ def near_duplicates(
     distinct = stored(good.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     sample, count = sample_vectors(distinct, "vec_id", "vector", sample_rows)
     if not count:
-        return named.select(F.col("vec_id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return named.select(
+            F.col("vec_id").alias(key),
+            F.lit(0).cast("long").alias("n_links"),
+            F.col("vec_id").alias("component_id"),
+            F.lit(True).alias("kept"),
+        )
     reach = float(np.sqrt(2 - 2 * cosine)) + SLACK
     pivots = _pivots(unit(sample), min(1024, -(-count // BLOCK)))
 
@@ -223,9 +228,11 @@ def near_duplicates(
             if batch.num_rows:
                 away = _distance(unit(matrix(batch.column(0))), pivots)
                 cell = away.argmin(axis=1).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(away.min(axis=1))], ["vector", "vec_id", "copies", "cell", "away"])
+                added = [pa.array(cell), pa.array(away.min(axis=1))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "cell", "away"])
 
-    dealt = stored(distinct.select("vector", "vec_id", "copies").mapInArrow(deal, f"vector {kind}, vec_id long, copies long, cell int, away double"), "cells")
+    nodes = distinct.select("vector", "vec_id", "copies")
+    dealt = stored(nodes.mapInArrow(deal, f"vector {kind}, vec_id long, copies long, cell int, away double"), "cells")
     # One row per pivot.
     cells = {r["cell"]: r for r in dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
     parts = [-(-cells[i]["n"] // BLOCK) if i in cells else 0 for i in range(len(pivots))]
@@ -242,9 +249,11 @@ def near_duplicates(
         order = np.lexsort((np.arange(len(levels)), *levels.T[::-1]))
         meets = _distance(vectors, pivots) <= radius + reach
         partners = [[b for c in np.flatnonzero(row) for b in range(first[c], first[c + 1])] for row in meets[order]]
-        return rows.select(["vector", "vec_id", "copies", "block"]).take(pa.array(order)).append_column(
-            "place", pa.array(np.arange(len(order)), pa.int32())
-        ).append_column("levels", pa.array(levels[order].tolist(), pa.list_(pa.int32()))).append_column("partners", pa.array(partners, pa.list_(pa.int32())))
+        lists = pa.list_(pa.int32())
+        out = rows.select(["vector", "vec_id", "copies", "block"]).take(pa.array(order))
+        out = out.append_column("place", pa.array(np.arange(len(order)), pa.int32()))
+        out = out.append_column("levels", pa.array(levels[order].tolist(), lists))
+        return out.append_column("partners", pa.array(partners, lists))
 
     grown = dealt.withColumn("block", block.cast("int")).groupBy("block").applyInArrow(
         grow, f"vector {kind}, vec_id long, copies long, block int, place int, levels array<int>, partners array<int>"

@@ -112,6 +112,7 @@ def ledger_findings(spark, ledger: str, rules: Sequence[Rule] = RULES) -> DataFr
     """(blob, spans) for contents with findings under the given rules, ordered by start, then rule."""
     names = F.array(*[F.lit(r.name) for r in rules])
     versions = F.array(*[F.lit(r.version).cast("long") for r in rules])
+    rank = F.array_position(names, F.col("s.rule"))
     return (
         spark.read.schema(LEDGER)
         .parquet(ledger)
@@ -119,7 +120,7 @@ def ledger_findings(spark, ledger: str, rules: Sequence[Rule] = RULES) -> DataFr
         .select("blob", F.explode("spans").alias("s"))
         .where(F.array_contains(names, F.col("s.rule")))
         .groupBy("blob")
-        .agg(F.sort_array(F.collect_set(F.struct("s.start", F.array_position(names, F.col("s.rule")).alias("rank"), "s.rule", "s.end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set(F.struct("s.start", rank.alias("rank"), "s.rule", "s.end"))).alias("spans"))
     )
 
 
