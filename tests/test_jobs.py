@@ -62,7 +62,8 @@ def test_rekeyed_topic_keeps_each_symbol_in_order(spark, small_dir):
 def test_receipts_cover_every_trade(spark, small_dir):
     found = feed_jobs.ingest_receipts(spark, small_dir)
     judged = feed.enforce_schema(spark.read.parquet(f"{small_dir}/feed_frames.parquet"))
-    same = judged.select("frame_id", "pos", F.when(F.col("accepted"), "delivered").otherwise("rejected").alias("status"), F.col("reject_reason").alias("reason"))
+    status = F.when(F.col("accepted"), "delivered").otherwise("rejected").alias("status")
+    same = judged.select("frame_id", "pos", status, F.col("reject_reason").alias("reason"))
     assert found.select(*same.columns).exceptAll(same).isEmpty() and found.count() == same.count()
     places = found.where("status = 'delivered'").select("topic", "partition", "offset")
     assert places.distinct().count() == places.count() == judged.where("accepted").count()
@@ -78,11 +79,13 @@ def test_text_after_a_frame_makes_it_malformed(spark):
 
 
 def test_broken_candles_are_reported(spark):
-    rows = [("A", 0, 5.0, 4.0, 1.0, 2.0, 1.0), ("B", 0, 2.0, 3.0, 2.5, 2.0, 0.0), ("C", 0, 1.0, 1.0, 1.0, 1.0, 1.0), ("C", 0, 1.0, 1.0, 1.0, 1.0, 1.0)]
+    flat = ("C", 0, 1.0, 1.0, 1.0, 1.0, 1.0)
+    rows = [("A", 0, 5.0, 4.0, 1.0, 2.0, 1.0), ("B", 0, 2.0, 3.0, 2.5, 2.0, 0.0), flat, flat]
     made = spark.createDataFrame(rows, "symbol string, s long, open double, high double, low double, close double, volume double")
     made = made.withColumn("window_start", F.timestamp_seconds("s")).withColumn("window_end", F.timestamp_seconds(F.col("s") + 60))
     found = {(r["symbol"], r["law"]) for r in candles.broken_laws(made).collect()}
-    assert found == {("A", "open_above_high"), ("B", "low_above_open"), ("B", "low_above_close"), ("B", "volume_not_positive"), ("C", "duplicate_key")}
+    laws = {"A": ["open_above_high"], "B": ["low_above_open", "low_above_close", "volume_not_positive"], "C": ["duplicate_key"]}
+    assert found == {(symbol, law) for symbol, broken in laws.items() for law in broken}
 
 
 def test_archive_keeps_topics_that_look_like_numbers(spark, tmp_path):

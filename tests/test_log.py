@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 from tickbars.functions import avro
 from tickbars.operators import log as log_ops
-from tickbars.operators import wire
 from tickbars.plans import log_jobs, trade_jobs
 
 SQL_CASES = [

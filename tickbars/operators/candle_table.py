@@ -12,7 +12,6 @@ job, the merged days are staged in the shared folder first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions.time import utc_day_of
