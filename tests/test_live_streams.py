@@ -98,6 +98,36 @@ def test_a_running_stream_picks_up_new_files_and_stops(spark, tmp_path):
     assert not query.isActive
 
 
+def test_service_sets_aside_fast_clocks_and_its_state_survives_inspection(spark, tmp_path):
+    landing, folder = str(tmp_path / "log"), str(tmp_path / "service")
+    at = int(START.timestamp() * 1000)
+    _land_trades(spark, landing, [("A", 1.0, at), ("A", 3.0, at + 5), ("A", 2.0, at + 9)], 0)
+    # Made up: one trade stamped an hour after its message, one payload that is no Avro datum.
+    log = spark.read.schema(LOG_RECORD).parquet(landing)
+    ahead = log.where("offset = 0").withColumn("timestamp", F.timestamp_millis(F.lit(at - 3_600_000)))
+    broken = log.where("offset = 1").withColumn("value", F.lit(b"\x02").cast("binary"))
+    ahead.union(broken).withColumn("partition", F.lit(7)).coalesce(1).write.parquet(str(tmp_path / "bad"))
+    spark.read.schema(LOG_RECORD).parquet(str(tmp_path / "bad")).write.mode("append").parquet(landing)
+
+    def start():
+        stream = stream_parquet(spark, landing, LOG_RECORD, glob="*.parquet")
+        return live.start_service(stream, folder, max_ahead_ms=60_000)
+
+    service = start()
+    service.stop()
+    aside = {(r["offset"], r["reason"]) for r in live.read_quarantine(spark, service.quarantine).collect()}
+    assert aside == {(0, live.STAMPED_AHEAD), (1, live.UNDECODABLE)}
+
+    def saved():
+        rows = live.saved_candles(spark, f"{folder}/checkpoint").collect()
+        return [(r["symbol"], r["open"], r["high"], r["low"], r["close"], r["volume"]) for r in rows]
+
+    assert saved() == [("A", 1.0, 3.0, 1.0, 2.0, 3.0)]
+    _land_trades(spark, landing, [("A", 0.5, at + 20)], 1)
+    start().stop()
+    assert saved() == [("A", 1.0, 3.0, 0.5, 0.5, 4.0)]
+
+
 def _frame(minute, frame_id, value):
     return frame_id, START + timedelta(minutes=minute), value
 

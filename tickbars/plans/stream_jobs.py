@@ -31,17 +31,16 @@ def live_candles(spark: SparkSession, tables_dir: str, topic: str = "trades") ->
     folder = new_output_dir(spark, "live-candles")
     log = stream_table(spark, tables_dir, "trade_log", LOG_RECORD)
     run = live.run_update_log(spark, log, f"{folder}/updates", f"{folder}/checkpoint", topic)
-    live.run_quarantine(spark, log, f"{folder}/quarantine", f"{folder}/quarantine-checkpoint", topic)
+    live.run_quarantine(log, f"{folder}/quarantine", f"{folder}/quarantine-checkpoint", topic)
     return live.latest(live.read_update_log(spark, run.output))
 
 
 def stream_decode_quarantine(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:
     """Payloads of the streamed log that do not decode, diverted to a quarantine table."""
     folder = new_output_dir(spark, "stream-quarantine")
-    live.run_quarantine(
-        spark, stream_table(spark, tables_dir, "trade_log", LOG_RECORD), f"{folder}/quarantine", f"{folder}/checkpoint", topic
-    )
-    return spark.read.parquet(f"{folder}/quarantine")
+    log = stream_table(spark, tables_dir, "trade_log", LOG_RECORD)
+    live.run_quarantine(log, f"{folder}/quarantine", f"{folder}/checkpoint", topic)
+    return live.read_quarantine(spark, f"{folder}/quarantine").drop("reason")
 
 
 def frame_ingest_stream(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:

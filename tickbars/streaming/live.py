@@ -14,7 +14,9 @@ the newest valid trade time of batches 0..n-2 minus the delay.  State of a
 window is evicted once the batch's own watermark passes its end.
 
 Undecodable payloads never stop the stream: they are routed to a quarantine
-sink by a second query over the same source.
+sink by a second query over the same source.  So are, on request, trades stamped
+well after their message was appended: one clock that runs ahead would otherwise
+move the watermark and close every symbol's candles early.
 """
 
 from __future__ import annotations
@@ -34,10 +36,37 @@ from tickbars.schemas import CANDLE, CANDLE_COLUMNS
 DELAY_MS = MINUTE_MS
 
 
-def decoded_trades(log_stream: DataFrame, topic: str = "trades") -> DataFrame:
-    """Decoded trades of ``topic`` with their log position; null and undecodable payloads skipped."""
-    rows = log_stream.where(F.col("topic") == F.lit(topic))
-    return wire.decode_log(rows, wire.PERMISSIVE, keep=["topic", "partition", "offset"])
+UNDECODABLE = "undecodable"
+STAMPED_AHEAD = "stamped ahead"
+SET_ASIDE = "topic string, partition int, offset long, value binary, reason string"
+
+
+def _topic_rows(log_stream: DataFrame, topic: str) -> DataFrame:
+    """Rows of ``topic`` with their append time in ms, which decoding would hide behind the trade's own."""
+    return log_stream.where(F.col("topic") == F.lit(topic)).withColumn("appended_ms", F.unix_millis("timestamp"))
+
+
+def decoded_trades(log_stream: DataFrame, topic: str = "trades", max_ahead_ms: int | None = None) -> DataFrame:
+    """Decoded trades of ``topic`` with their log position; null and undecodable payloads skipped.
+
+    With ``max_ahead_ms``, trades stamped more than that after their append time are skipped too.
+    """
+    trades = wire.decode_log(
+        _topic_rows(log_stream, topic), wire.PERMISSIVE, keep=["topic", "partition", "offset", "appended_ms"]
+    )
+    if max_ahead_ms is not None:
+        trades = trades.where(F.col("timestamp") - F.col("appended_ms") <= F.lit(max_ahead_ms))
+    return trades.drop("appended_ms")
+
+
+def set_aside(log_stream: DataFrame, topic: str = "trades", max_ahead_ms: int | None = None) -> DataFrame:
+    """The non-null messages that ``decoded_trades`` skips, with the reason."""
+    decoded = wire.with_decoded(_topic_rows(log_stream, topic))
+    reason = F.when(F.col(f"{wire.DECODED}.error").isNotNull(), F.lit(UNDECODABLE))
+    if max_ahead_ms is not None:
+        ahead = F.col(f"{wire.DECODED}.timestamp") - F.col("appended_ms") > F.lit(max_ahead_ms)
+        reason = reason.when(ahead, F.lit(STAMPED_AHEAD))
+    return decoded.select("topic", "partition", "offset", "value", reason.alias("reason")).where("reason is not null")
 
 
 def watermarked_valid(trades: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -165,15 +194,16 @@ def start_update_log(
     name: str | None = None,
     console: bool = False,
     trigger: dict | None = None,
+    max_ahead_ms: int | None = None,
 ) -> StreamingQuery:
     """Start the candle stream and return the running query; it goes on until ``stop()`` is called.
 
     Updated candles of each batch go to ``output``.  ``trigger`` takes the options of
     Spark's ``trigger``, such as ``{"processingTime": "10 seconds"}``; without it a
     batch starts as soon as the last one ends.  How much a batch reads is an option of
-    the source.
+    the source.  ``max_ahead_ms`` skips trades from clocks that run further ahead.
     """
-    updates = candle_updates(decoded_trades(log_stream, topic), delay_ms)
+    updates = candle_updates(decoded_trades(log_stream, topic, max_ahead_ms), delay_ms)
     writer = updates.writeStream.outputMode("update").foreachBatch(_batch_writer(output, console))
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -190,6 +220,7 @@ def run_update_log(
     delay_ms: int = DELAY_MS,
     name: str | None = None,
     console: bool = False,
+    max_ahead_ms: int | None = None,
 ) -> StreamRun:
     """Run the candle stream over everything available now; write the update log to ``output``.
 
@@ -197,7 +228,9 @@ def run_update_log(
     gives, then stops; started again on the same checkpoint it resumes where it left off.
     """
     with BatchLog(spark) as batches:
-        query = start_update_log(log_stream, output, checkpoint, topic, delay_ms, name, console, {"availableNow": True})
+        query = start_update_log(
+            log_stream, output, checkpoint, topic, delay_ms, name, console, {"availableNow": True}, max_ahead_ms
+        )
         return StreamRun(output, checkpoint, batches.finish(query))
 
 
@@ -256,19 +289,77 @@ def run_final_candles(
     return StreamRun(output, checkpoint)
 
 
-def run_quarantine(spark: SparkSession, log_stream: DataFrame, output: str, checkpoint: str, topic: str = "trades") -> None:
-    """Divert payloads of ``topic`` that do not decode to a Parquet quarantine, append-only."""
-    rows = log_stream.where(F.col("topic") == F.lit(topic))
-    bad = wire.undecodable_rows(rows, keep=["topic", "partition", "offset", "value"]).drop("error")
-    query = (
-        bad.writeStream.outputMode("append")
+def start_quarantine(
+    log_stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    topic: str = "trades",
+    trigger: dict | None = None,
+    max_ahead_ms: int | None = None,
+) -> StreamingQuery:
+    """Start diverting the messages that the candle stream skips to a Parquet quarantine, append-only."""
+    writer = (
+        set_aside(log_stream, topic, max_ahead_ms)
+        .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    finish(query)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def run_quarantine(
+    log_stream: DataFrame, output: str, checkpoint: str, topic: str = "trades", max_ahead_ms: int | None = None
+) -> None:
+    """Divert what is there now to the quarantine, then stop."""
+    finish(start_quarantine(log_stream, output, checkpoint, topic, {"availableNow": True}, max_ahead_ms))
+
+
+@dataclass
+class CandleService:
+    """A live candle stream and its quarantine, both running until ``stop``."""
+
+    output: str
+    quarantine: str
+    candles: StreamingQuery
+    aside: StreamingQuery
+
+    def settle(self) -> None:
+        """Wait until the candles of everything that has arrived are written; raise if the stream failed."""
+        self.candles.processAllAvailable()
+
+    def stop(self) -> None:
+        """Finish what has arrived, then stop both streams.
+
+        Started again on the same folder, the service goes on where it stopped.
+        """
+        try:
+            self.candles.processAllAvailable()
+            self.aside.processAllAvailable()
+        finally:
+            self.candles.stop()
+            self.aside.stop()
+
+
+def start_service(
+    log_stream: DataFrame,
+    folder: str,
+    topic: str = "trades",
+    delay_ms: int = DELAY_MS,
+    trigger: dict | None = None,
+    max_ahead_ms: int | None = None,
+) -> CandleService:
+    """Start the candle stream with its quarantine; output and checkpoints lie in ``folder``."""
+    output, quarantine = f"{folder}/updates", f"{folder}/quarantine"
+    candle_query = start_update_log(
+        log_stream, output, f"{folder}/checkpoint", topic, delay_ms, trigger=trigger, max_ahead_ms=max_ahead_ms
+    )
+    try:
+        aside = start_quarantine(log_stream, quarantine, f"{folder}/quarantine-checkpoint", topic, trigger, max_ahead_ms)
+    except Exception:
+        candle_query.stop()
+        raise
+    return CandleService(output, quarantine, candle_query, aside)
 
 
 # ---------------------------------------------------------------- reading what a run left
@@ -280,6 +371,32 @@ def read_update_log(spark: SparkSession, output: str) -> DataFrame:
     return stored.select(F.col("batch_id").cast("long").alias("batch_id"), *CANDLE_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The messages set aside, with the reason."""
+    return spark.read.schema(SET_ASIDE).parquet(output)
+
+
+def saved_candles(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The open candles as the stopped stream's saved state holds them.
+
+    Reads the aggregate's buffers in the checkpoint through Spark's state reader,
+    one task per state partition, and changes nothing there: the stream can start
+    again from it.  The buffers follow the order of the measures in
+    ``operators.candles``; open and close carry the order key they were picked by.
+    """
+    buffers = (
+        "struct<open:double,open_key:decimal(38,0),high:double,low:double,"
+        "close:double,close_key:decimal(38,0),volume:double>"
+    )
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.symbol", "key.window", F.col("value").cast(buffers).alias("c")).select(
+        "symbol",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        *[F.col(f"c.{name}").alias(name) for name in CANDLE_COLUMNS[3:]],
+    )
+
+
 def latest(updates: DataFrame) -> DataFrame:
     """The last emitted row of every candle (highest batch id)."""
     last = F.max_by(F.struct(*CANDLE_COLUMNS[2:]), F.col("batch_id"))
