@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from table_checks import duck
 
+from tickbars.functions import avro
 from tickbars.operators import candles, feed
 from tickbars.operators import log as log_ops
 from tickbars.plans import candle_jobs, feed_jobs, log_jobs, trade_jobs
@@ -153,3 +154,34 @@ def test_sketches_keep_their_error_bounds(spark, small_dir):
     counts = dict(con.execute("SELECT symbol, count(*) FROM trade_records GROUP BY 1").fetchall())
     heavy = {s: n for s, n in counts.items() if n >= 0.05 * sum(counts.values())}
     assert {r["symbol"]: r["est_trades"] for r in trade_jobs.approx_heavy_symbols(spark, small_dir).collect()} == heavy
+
+
+@pytest.mark.parametrize("second", ["frame_id long, received_at timestamp, body string", "frame_id string, received_at timestamp, value string"])
+def test_frame_files_must_agree(spark, tmp_path, second):
+    path = os.path.join(tmp_path, "feed_frames.parquet")
+    spark.createDataFrame([(1, datetime(2026, 3, 2), "{}")], FRAME).coalesce(1).write.parquet(path)
+    assert feed_jobs.frame_source(spark, str(tmp_path)).count() == 1
+    row = ("2" if second.startswith("frame_id string") else 2, datetime(2026, 3, 2), "{}")
+    spark.createDataFrame([row], second).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(ValueError):
+        feed_jobs.frame_source(spark, str(tmp_path))
+
+
+def test_ingest_to_a_topic_sends_each_symbols_trades_in_order(spark, monkeypatch):
+    sent = {}
+
+    def send(messages, bootstrap, topic, client_id=None):
+        rows = messages.withColumn("task", F.spark_partition_id()).collect()
+        sent.update(rows=rows, to=(bootstrap, topic, client_id))
+
+    monkeypatch.setattr(log_jobs.log_table, "write_kafka", send)
+    # Made-up frames, two trades each; the last one is no JSON.
+    text = '{"type":"trade","data":[{"s":"A","p":%d,"v":1,"t":1},{"s":"B","p":%d,"v":1,"t":1}]}'
+    rows = [(i, datetime(2026, 3, 2), text % (i, i)) for i in range(1, 30)] + [(99, datetime(2026, 3, 2), "{")]
+    frames = spark.createDataFrame(rows, FRAME).repartition(5)
+    refused = feed_jobs.ingest_to_kafka(spark, frames, "broker:9092", keyed=True, client_id="bars")
+    assert refused.count() == 1 and sent["to"] == ("broker:9092", "trades", "bars")
+    for symbol in (b"A", b"B"):
+        mine = [r for r in sent["rows"] if bytes(r["key"]) == symbol]
+        assert len({r["task"] for r in mine}) == 1
+        assert [avro.decode_datum(bytes(r["value"]))[2] for r in mine] == list(range(1, 30))

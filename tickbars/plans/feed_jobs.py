@@ -163,6 +163,22 @@ def ingest(spark: SparkSession, frames: DataFrame, log_path: str, topic: str = "
     return report, quarantine
 
 
+def ingest_to_kafka(
+    spark: SparkSession,
+    frames: DataFrame,
+    bootstrap: str,
+    topic: str = "trades",
+    keyed: bool = False,
+    client_id: str | None = None,
+) -> DataFrame:
+    """Frames to a Kafka topic: judge, publish accepted trades; returns the quarantine."""
+    from tickbars.plans.log_jobs import publish_to_kafka
+
+    accepted, quarantine = judge_and_store(spark, frames, "kafka-judged")
+    publish_to_kafka(accepted, bootstrap, topic, ["frame_id", "pos"] if keyed else None, client_id=client_id)
+    return quarantine
+
+
 def frame_ingest(spark: SparkSession, tables_dir: str, topic: str = "trades", partitions: int = 8) -> DataFrame:
     """Every landed frame ingested onto a fresh log table with null keys; the log rows written."""
     from tickbars.sources import log_table

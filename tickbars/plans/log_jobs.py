@@ -90,23 +90,50 @@ def avro_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- publishing and reading
 
 
+def messages_of(trades: DataFrame) -> DataFrame:
+    """One null-key message per trade."""
+    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS))
+    return encoded.select(F.lit(None).cast("binary").alias("key"), "value")
+
+
+def keyed_messages_of(trades: DataFrame, order: list[str]) -> DataFrame:
+    """One message per trade, keyed by symbol, with the columns that order a key's messages."""
+    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS, *order))
+    return encoded.select(F.encode(F.col("symbol"), "UTF-8").alias("key"), "value", *order)
+
+
 def publish(trades: DataFrame, path: str, topic: str = DEFAULT_TOPIC, partitions: int = 8) -> DataFrame:
     """Append every trade as a null-key message to the log table at ``path``; returns the append report."""
-    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS))
-    messages = encoded.select(F.lit(None).cast("binary").alias("key"), "value")
-    return log_table.append(messages, path, topic, partitions)
+    return log_table.append(messages_of(trades), path, topic, partitions)
 
 
 def publish_keyed(
     trades: DataFrame, path: str, order: list[str], topic: str = DEFAULT_TOPIC, partitions: int = 8
 ) -> DataFrame:
     """Append trades keyed by symbol, each key's messages in ``order`` within its partition."""
-    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS, *order))
-    messages = encoded.select(F.encode(F.col("symbol"), "UTF-8").alias("key"), "value", *order)
-    ordered = log_ops.keyed_order(messages, partitions, order)
+    ordered = log_ops.keyed_order(keyed_messages_of(trades, order), partitions, order)
     return log_table.append(ordered.drop(*order), path, topic, partitions, keyed=True)
 
 
+def publish_to_kafka(
+    trades: DataFrame,
+    bootstrap: str,
+    topic: str = DEFAULT_TOPIC,
+    order: list[str] | None = None,
+    client_id: str | None = None,
+) -> None:
+    """Publish every trade to a Kafka topic: with null keys, or with ``order`` keyed by symbol in that order.
+
+    A broker keeps the order in which messages reach it, so one task sends all messages
+    of a key; it streams them from a sort that spills, and its time bounds the job's.
+    """
+    messages = messages_of(trades)
+    if order:
+        by_key = keyed_messages_of(trades, order).repartition("key")
+        messages = by_key.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order])
+    log_table.write_kafka(messages, bootstrap, topic, client_id)
+
+
 def _published(spark: SparkSession, path: str) -> DataFrame:
     return log_table.read_log(spark, path).select(*log_table.MESSAGE_COLUMNS)
 

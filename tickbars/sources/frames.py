@@ -15,7 +15,7 @@ from tickbars.sources.tables import read_table, table_path
 
 def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed frames as a batch DataFrame with the declared frame schema."""
-    return read_table(spark, tables_dir, "feed_frames")
+    return read_table(spark, tables_dir, "feed_frames", every_file=True)
 
 
 def stream_parquet(

@@ -97,15 +97,12 @@ def append_report(spark: SparkSession, path: str, topic: str, base: DataFrame |
     )
 
 
-def write_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:
+def write_kafka(messages: DataFrame, bootstrap: str, topic: str, client_id: str | None = None) -> None:
     """Publish ``key``/``value`` messages to a Kafka topic; the broker assigns partitions and offsets."""
-    (
-        messages.select("key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap)
-        .option("topic", topic)
-        .save()
-    )
+    writer = messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+    if client_id:
+        writer = writer.option("kafka.client.id", client_id)
+    writer.option("topic", topic).save()
 
 
 def read_kafka(spark: SparkSession, bootstrap: str, topic: str, stream: bool = False) -> DataFrame:

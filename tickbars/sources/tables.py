@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,11 +26,30 @@ def _same_fields(found: T.StructType, declared: T.StructType) -> bool:
     return all(name in have and have[name] == dtype for name, dtype in want.items())
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
+def _check_files_agree(spark: SparkSession, path: str, one: T.StructType) -> None:
+    """Raise a ``ValueError`` if a file has columns or types that the file read first has not.
+
+    Spark reads the footers of all files in one distributed job.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise ValueError(f"{path}: files hold a column with different types") from error
+    other = sorted(set(merged.names) - set(one.names))
+    if other:
+        raise ValueError(f"{path}: only some files hold the columns {', '.join(other)}")
+
+
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, check: bool = True, every_file: bool = False
+) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema.
 
-    With ``check`` the file footer's schema must hold every declared column with
-    the declared type; otherwise a ``ValueError`` names the mismatch.
+    With ``check`` a file footer's schema must hold every declared column with
+    the declared type; otherwise a ``ValueError`` names the mismatch.  With
+    ``every_file`` the other files must agree with it.
     """
     path = table_path(tables_dir, name)
     declared = TABLE_SCHEMAS.get(name)
@@ -39,6 +59,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
         found = spark.read.parquet(path).schema
         if not _same_fields(found, declared):
             raise ValueError(f"{path}: schema {found.simpleString()} does not match {declared.simpleString()}")
+        if every_file:
+            _check_files_agree(spark, path, found)
     return spark.read.schema(declared).parquet(path)
 
 
