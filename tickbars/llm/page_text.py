@@ -46,6 +46,8 @@ ASIDE_WORDS = frozenset(
     " recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored"
     " subscribe subscription tags teaser toolbar topbar widget widgets".split()
 )
+#: Those of them that some pages put around everything.
+WRAPPER_TAGS = frozenset("form fieldset".split())
 MAIN_TAGS = frozenset("article main".split())
 MAIN_WORDS = frozenset("article body content entry main post story text".split())
 #: Elements that a new one of the same kind closes.
@@ -55,6 +57,8 @@ CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 BIAS, ASIDE, HEADER, IN_MAIN, MAIN_NAME, PARAGRAPH, LINKS, LONG = 0.5, -12.0, -8.0, 3.0, 1.5, 1.5, -4.0, 2.0
 #: Cost of telling neighbours apart, and blocks with one parent.
 NEXT, SIBLING = 0.5, 0.75
+#: Characters from which an article elsewhere on the page counts as its content.
+ARTICLE_SIZE = 200
 
 
 @dataclass
@@ -68,31 +72,62 @@ class Block:
 class _Element:
     tag: str
     number: int
-    prior: float
-    main: bool
+    parent: int
+    names: set[str]
+    hidden: bool
+    #: Number of the last element inside, characters outside links, and whether a main element is inside.
+    end: int
+    size: int = 0
+    holds_main: bool = False
 
 
-def _element(tag: str, attributes: str, number: int, above: _Element) -> _Element:
+def _element(tag: str, attributes: str, number: int, parent: int) -> _Element:
     names = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")}
-    prior, main = above.prior, above.main
-    if tag in ASIDE_TAGS or HIDDEN.search(attributes):
-        prior = min(prior, ASIDE)
-    elif tag not in ("html", "body") and names & ASIDE_WORDS:
-        prior = min(prior, ASIDE)
-    elif tag == "header" and not main or "header" in names and not main and tag not in ("html", "body"):
-        prior = min(prior, HEADER)
-    elif prior >= 0:
-        if tag in MAIN_TAGS or tag != "body" and "main" in names:
-            prior, main = max(prior, IN_MAIN), True
-        elif names & MAIN_WORDS and tag != "body":
-            prior = max(prior, MAIN_NAME)
-    return _Element(tag, number, prior, main)
+    return _Element(tag, number, parent, set() if tag in ("html", "body") else names, bool(HIDDEN.search(attributes)), number)
+
+
+def _priors(elements: list[_Element]) -> list[float]:
+    """What each element says about the text in it; positive speaks for content.
+
+    Elements are in the page's order.  A form, or a name such as "has-sidebar", says nothing
+    if it stands around the page's main element, or around most of its text while no article
+    stands elsewhere.
+    """
+    for e in reversed(elements[1:]):
+        above = elements[e.parent]
+        above.end, above.size = max(above.end, e.end), above.size + e.size
+        above.holds_main |= e.holds_main or e.tag == "main"
+    fixed = [e.hidden or e.tag in ASIDE_TAGS - WRAPPER_TAGS for e in elements]
+    marked = [e.tag in WRAPPER_TAGS or bool(e.names & ASIDE_WORDS) or "header" in e.names for e in elements]
+    most = [2 * e.size > elements[0].size for e in elements]
+    aside, articles = [False] * len(elements), []
+    for i, e in enumerate(elements[1:], 1):
+        aside[i] = aside[e.parent] or fixed[i] or marked[i] and not most[i]
+        if not aside[i] and not marked[i] and e.size >= ARTICLE_SIZE and (e.tag in MAIN_TAGS or e.names & MAIN_WORDS):
+            articles.append(e)
+    first_end = min((e.end for e in articles), default=len(elements))
+    last_start = max((e.number for e in articles), default=0)
+    priors, mains = [0.0] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        prior, main = priors[e.parent], mains[e.parent]
+        around = e.holds_main or most[i] and first_end >= i and last_start <= e.end
+        if fixed[i] or not around and (e.tag in WRAPPER_TAGS or e.names & ASIDE_WORDS):
+            prior = min(prior, ASIDE)
+        elif not main and (e.tag == "header" or "header" in e.names and not around):
+            prior = min(prior, HEADER)
+        elif prior >= 0:
+            if e.tag in MAIN_TAGS or "main" in e.names:
+                prior, main = max(prior, IN_MAIN), True
+            elif e.names & MAIN_WORDS:
+                prior = max(prior, MAIN_NAME)
+        priors[i], mains[i] = prior, main
+    return priors
 
 
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, references decoded and white space made single."""
-    root = _Element("", 0, 0.0, False)
-    stack, blocks, count = [root], [], 0
+    elements = [_Element("", 0, 0, set(), False, 0)]
+    stack, blocks, holders = elements[:], [], []
     pieces: list[str] = []
     linked: list[str] = []
     link = False
@@ -103,11 +138,14 @@ def read_blocks(html: str) -> list[Block]:
         if text:
             top = stack[-1]
             in_links = len("".join(" ".join(linked).split()))
-            share = min(1.0, in_links / max(1, len(text.replace(" ", ""))))
-            score = BIAS + top.prior + LINKS * share + LONG * min(1.0, len(text) / 200)
+            length = len(text.replace(" ", ""))
+            top.size += max(0, length - in_links)
+            share = min(1.0, in_links / max(1, length))
+            score = BIAS + LINKS * share + LONG * min(1.0, len(text) / 200)
             if top.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"):
                 score += PARAGRAPH
             blocks.append(Block(text, stack[-2].number if len(stack) > 1 else 0, score))
+            holders.append(top.number)
         pieces.clear()
         linked.clear()
         link = False
@@ -141,10 +179,13 @@ def read_blocks(html: str) -> list[Block]:
         elif tag not in VOID and not token[4].rstrip().endswith("/"):
             if tag in CLOSES_ITSELF and stack[-1].tag == tag or stack[-1].tag == "p":
                 stack.pop()
-            count += 1
-            stack.append(_element(tag, token[4], count, stack[-1]))
+            elements.append(_element(tag, token[4], len(elements), stack[-1].number))
+            stack.append(elements[-1])
     put(html[at:])
     end_block()
+    priors = _priors(elements)
+    for block, holder in zip(blocks, holders):
+        block.score += priors[holder]
     return blocks
 
 
