@@ -24,9 +24,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one row of each group of near duplicates: the one with the smallest id, if any has an id."""
+    unnamed, content = F.col("doc_id").isNull().alias("unnamed"), F.xxhash64(*COLUMNS).alias("content")
+    own = F.struct(unnamed, F.coalesce("doc_id", F.lit(0)).alias("id"), content)
+    keyed = docs.select(*COLUMNS, own.alias("row_key"))
+    groups = simhash.near_duplicates(keyed, key="row_key", shingle=3, max_bits=2)
+    kept = stored(groups.where("row_key = component_id").groupBy("row_key").count(), "kept-documents")
+    single = keyed.join(kept.where("count = 1"), "row_key", "left_semi")
+    # Rows that came in several times have one key; any of them will do.
+    repeated = keyed.join(kept.where("count > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
