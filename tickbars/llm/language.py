@@ -9,6 +9,7 @@ score is nearer to a blind guess than to the lowest scores seen for correct labe
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,13 +23,13 @@ LONGEST = 3
 UNDETERMINED = "und"
 #: Characters of a text hashed at a time.
 SLICE = 1 << 20
-_LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
+_LETTER = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
 def subwords(text: str) -> np.ndarray:
     """Bucket of every one- to three-letter run of ``text``, word ends included; empty without letters."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letter = _LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letter = _LETTER[codes]
     if not letter.any():
         return np.empty(0, dtype=np.uint32)
     codes = np.where(letter, codes, np.uint32(0))
