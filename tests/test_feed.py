@@ -100,6 +100,15 @@ def test_parse_never_fails_and_keeps_case(spark):
     assert (rows[2].type, rows[2].data_length) == (None, 0)
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    # Made-up frames that repeat the tag and a trade's price.
+    texts = ['{"type":"ping","type":"trade","data":[{"s":"A","p":1,"v":2,"t":5,"p":7}]}', '{"type":"trade","data":[],"type":"ping"}']
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    (row,) = feed.enforce_schema(_frames(spark, texts)).collect()
+    assert row.accepted and row.price == 7.0
+    assert [r.type for r in feed.parse_frames(_frames(spark, texts)).orderBy("frame_id").collect()] == ["trade", "ping"]
+
+
 def test_feed_plan_has_no_shuffle_or_python(spark, small_dir):
     plan = feed_jobs.trade_normalize(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan

@@ -1,5 +1,6 @@
 """Streams on small made-up files: every batch is recorded, offsets are sound, streams stop on request."""
 
+import os
 import time
 from datetime import datetime, timedelta, timezone
 
@@ -10,7 +11,7 @@ from tickbars.functions import avro
 from tickbars.schemas import FRAME, LOG_RECORD
 from tickbars.sources.frames import stream_parquet
 from tickbars.streaming import frames as frame_streams
-from tickbars.streaming import live, reports
+from tickbars.streaming import live, reports, update_log
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -33,7 +34,7 @@ def _land_trades(spark, folder, trades, part):
 @pytest.mark.filterwarnings("ignore")
 def test_more_than_a_hundred_batches_are_all_reported(spark, tmp_path):
     landing = str(tmp_path / "log")
-    minutes = 130
+    minutes = 101
     rows = [("A", 1.0 + m, int(START.timestamp() * 1000) + m * 60_000) for m in range(minutes)]
     late = ("A", 9.0, rows[0][2])
     trades = spark.createDataFrame([(m, *r) for m, r in enumerate(rows)] + [(minutes, *late)], "m int, s string, p double, t long")
@@ -57,8 +58,6 @@ def test_more_than_a_hundred_batches_are_all_reported(spark, tmp_path):
     )
     # One file per trade; the files' names and times follow the offsets.
     log.repartitionByRange(minutes + 1, "offset").sortWithinPartitions("offset").write.parquet(landing)
-    import os
-
     for i, name in enumerate(sorted(n for n in os.listdir(landing) if n.endswith(".parquet"))):
         os.utime(f"{landing}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
 
@@ -75,6 +74,14 @@ def test_more_than_a_hundred_batches_are_all_reported(spark, tmp_path):
     assert len(batches) > 100 and batches == list(range(len(batches)))
     lost = run.late_trades().collect()
     assert [(r["offset"], r["batch_id"]) for r in lost] == [(minutes, batches[-1])]
+    # What Spark counted agrees: it dropped in the same batch, and freed every candle that is not open.
+    counted = run.state_progress().collect()
+    assert [r["batch_id"] for r in counted if r["dropped"]] == [batches[-1]]
+    assert sum(r["freed"] for r in counted) == minutes - counted[-1]["held"] > 100
+    assert {r["open"] for r in run.open_candles().collect()} == {minutes - 1.0, float(minutes)}
+    # The log of all batches lies in a few merged folders and is complete.
+    assert len(run.updates().select(F.regexp_extract(F.input_file_name(), "(level=.*)/", 1)).distinct().collect()) < 20
+    assert run.updates().count() == minutes == run.latest().count()
 
 
 def test_a_running_stream_picks_up_new_files_and_stops(spark, tmp_path):
@@ -82,14 +89,14 @@ def test_a_running_stream_picks_up_new_files_and_stops(spark, tmp_path):
     at = int(START.timestamp() * 1000)
     _land_trades(spark, landing, [("A", 1.0, at)], 0)
     stream = stream_parquet(spark, landing, LOG_RECORD, glob="*.parquet")
-    query = live.start_update_log(stream, out, str(tmp_path / "checkpoint"), console=True)
+    query = live.start_update_log(live.decoded_trades(stream), out, str(tmp_path / "checkpoint"), write=update_log.writer(out, console=5))
     try:
         query.processAllAvailable()
         _land_trades(spark, landing, [("A", 5.0, at + 1), ("B", 2.0, at)], 1)
         deadline = time.time() + 60
         while time.time() < deadline:
             query.processAllAvailable()
-            found = {r["symbol"]: r["close"] for r in live.latest(live.read_update_log(spark, out)).collect()}
+            found = {r["symbol"]: r["close"] for r in update_log.latest(update_log.read(spark, out)).collect()}
             if len(found) == 2:
                 break
         assert query.isActive and found == {"A": 5.0, "B": 2.0}
@@ -115,7 +122,7 @@ def test_service_sets_aside_fast_clocks_and_its_state_survives_inspection(spark,
 
     service = start()
     service.stop()
-    aside = {(r["offset"], r["reason"]) for r in live.read_quarantine(spark, service.quarantine).collect()}
+    aside = {(r["offset"], r["reason"]) for r in live.read_quarantine(spark, service.decoded).collect()}
     assert aside == {(0, live.STAMPED_AHEAD), (1, live.UNDECODABLE)}
 
     def saved():
@@ -128,6 +135,33 @@ def test_service_sets_aside_fast_clocks_and_its_state_survives_inspection(spark,
     assert saved() == [("A", 1.0, 3.0, 0.5, 0.5, 4.0)]
 
 
+@pytest.mark.parametrize("batches,fan_in", [(10_000, 16), (4095, 16), (26, 3), (1, 2), (0, 2)])
+def test_merged_folders_hold_every_batch_once(batches, fan_in):
+    found = [(0, n) for n in range(batches)]
+    level, width = 1, fan_in
+    while width <= batches:
+        found += [(level, n) for n in range(0, batches - width + 1, width)]
+        level, width = level + 1, width * fan_in
+    chosen = update_log.cover(found, fan_in)
+    assert [n for level, first in chosen for n in range(first, first + fan_in**level)] == list(range(batches))
+    assert len(chosen) <= (fan_in - 1) * level
+
+
+def test_update_log_survives_a_merge_that_failed(spark, tmp_path):
+    out = str(tmp_path / "updates")
+    at = F.timestamp_millis(F.lit(0))
+    one = spark.range(1).select(F.lit("A").alias("symbol"), at.alias("window_start"), at.alias("window_end"))
+    one = one.select("*", *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close", "volume")])
+    write = update_log.writer(out, fan_in=2)
+    for batch in (0, 1, 2, 3, 3, 4):
+        write(one, batch)
+    assert sorted(r["batch_id"] for r in update_log.read(spark, out, 2).collect()) == [0, 1, 2, 3, 4]
+    assert len(update_log.superseded(spark, out, 2)) == 6
+    # As if the job that merged four batches had died before its commit.
+    os.rename(f"{out}/level=2/first=0/_SUCCESS", str(tmp_path / "gone"))
+    assert sorted(r["batch_id"] for r in update_log.read(spark, out, 2).collect()) == [0, 1, 2, 3, 4]
+
+
 def _frame(minute, frame_id, value):
     return frame_id, START + timedelta(minutes=minute), value
 
@@ -155,8 +189,13 @@ def test_streamed_offsets_stay_unique_over_batches(spark, tmp_path):
     frames = [_frame(0, i, '{"type":"trade","data":[{"s":"A","p":1,"v":2,"t":%d}]}' % i) for i in range(40)]
     log, aside = str(tmp_path / "log"), str(tmp_path / "aside")
     write = frame_streams._ingest_batch(log, aside, "trades", 4)
-    for batch in (0, 1, 1, 600_000):
-        write(spark.createDataFrame(frames, FRAME).repartition(3), batch)
+    # The third batch holds no trade, the second and the last are replayed.
+    for batch, count in ((0, 40), (1, 40), (1, 40), (2, 0), (3, 40), (3, 40)):
+        write(spark.createDataFrame(frames[:count], FRAME).repartition(3), batch)
+        if batch:
+            # A batch needs the offsets of the one before it only.
+            os.rename(f"{log}-offsets/batch={batch - 1}", str(tmp_path / f"gone-{batch}"))
+            os.rename(str(tmp_path / f"gone-{batch}"), f"{log}-offsets/batch={batch - 1}")
     rows = frame_streams.read_ingested(spark, log).select("partition", "offset").collect()
     assert len(rows) == len(set(rows)) == 120
     for part in range(4):

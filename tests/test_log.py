@@ -1,11 +1,15 @@
 import math
+import os
+import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck, duck_rows, spark_rows
-from tickbars.functions import avro
+from tickbars.functions import avro, avro_batches
 from tickbars.operators import log as log_ops
 from tickbars.plans import log_jobs, trade_jobs
 
@@ -38,6 +42,33 @@ def test_encoding_of_the_documented_example(spark):
     assert bytes(row.v).hex() == "00064141410000000000205940000000000000004080d08fa59863"
 
 
+def test_batches_decode_and_encode_as_single_trades_do(odd_dir):
+    """Whole batches against the datum-by-datum codec, over stored, cut and altered payloads."""
+    table = pq.read_table(os.path.join(odd_dir, "trade_log.parquet"), columns=["value"])
+    stored = [v for v in table.column(0).to_pylist() if v]
+    made = random.Random(7)
+    payloads = [None, b"", b"\xff" * 10, b"\xff" * 9 + b"\x02", *stored]
+    for _ in range(20_000):
+        raw = bytearray(made.choice(stored))
+        for _ in range(made.randint(0, 3)):
+            raw[made.randrange(min(len(raw), made.choice([8, 1000])))] = made.choice([0, 1, 2, 3, 127, 128, 255])
+        payloads.append(bytes(raw[: made.choice([len(raw), made.randrange(len(raw))])]))
+    names = avro.DECODED.fieldNames()
+    found = avro_batches.decode(pa.array(payloads, pa.binary()), names)
+    trades = []
+    for payload, row in zip(payloads, found.to_pylist()):
+        try:
+            want = (None, *avro.decode_datum(payload)) if payload is not None else ("null payload", *[None] * 5)
+            if payload is not None:
+                trades.append(want[1:])
+        except avro._Bad as problem:
+            want = (str(problem), *[None] * 5)
+        assert repr(tuple(row.values())) == repr(want), payload
+    good = found.filter(pc.is_null(found.field("error")))
+    encoded = avro_batches.encode(*[good.field(n) for n in names[1:]])
+    assert encoded.to_pylist() == [avro.encode_datum(*t) for t in trades]
+
+
 def test_encode_then_decode_is_exact(spark):
     nan, inf = float("nan"), float("inf")
     # Made-up trades covering nulls, empty lists, non-ASCII text and extreme values.

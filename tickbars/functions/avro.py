@@ -20,8 +20,8 @@ worker.  The pieces of the binary encoding are:
   an empty array is the single 0 count.
 
 Decoding walks a variable-length byte layout that Spark's expressions cannot
-express, so it runs as ``mapInArrow``: each task decodes whole Arrow batches
-of payloads with a short byte loop and hands Arrow arrays straight back.  It accepts every valid encoding of
+express, so it runs as ``mapInArrow``: each task decodes whole Arrow batches, all
+payloads of one at a time (see ``avro_batches``).  It accepts every valid encoding of
 the schema, including array blocks with a negative count (followed by the
 block's byte size), and rejects anything that is not exactly one complete
 datum.  When Spark's Avro module is on the classpath, ``from_avro`` and
@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickbars.functions import avro_batches
 from tickbars.schemas import TRADE_FIELDS
 
 # ---------------------------------------------------------------- encoding
@@ -140,10 +141,10 @@ def encode_trade(
     )
 
 
-# Encoding in Arrow batches.  The expression encoder above reads a double's
-# bits by reflection and loops over condition lists with a higher-order
-# function, both evaluated row by row outside generated code; for bulk
-# publishing the same bytes are built per Arrow batch in one Python worker.
+# The expression encoder above reads a double's bits by reflection and loops over
+# condition lists with a higher-order function, both evaluated row by row outside
+# generated code; ``with_encoded`` builds the same bytes for whole Arrow batches.
+# ``encode_datum`` and ``decode_datum`` state the layout for a single trade.
 
 
 def _long_bytes(n: int, out: bytearray) -> None:
@@ -182,34 +183,24 @@ def encode_datum(conditions, symbol, price, volume, timestamp) -> bytes:
     return bytes(out)
 
 
-def encode_batches(batches, out: str = "value", fields: list[str] | None = None, strict: bool = True):
-    """``mapInArrow`` body: every input column plus ``out``, the Avro datum of the trade ``fields``."""
-    names = fields or TRADE_FIELDS.fieldNames()
-    for batch in batches:
-        cols = [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
-        values = []
-        for row in zip(*cols):
-            try:
-                values.append(encode_datum(*row))
-            except ValueError:
-                if strict:
-                    raise
-                values.append(None)
-        yield pa.RecordBatch.from_arrays(
-            batch.columns + [pa.array(values, pa.binary())], names=batch.schema.names + [out]
-        )
-
-
-def with_encoded(df: DataFrame, out: str = "value", fields: list[str] | None = None, strict: bool = True) -> DataFrame:
+def with_encoded(
+    df: DataFrame, out: str = "value", fields: list[str] | None = None, strict: bool = True, keep: list[str] | None = None
+) -> DataFrame:
     """``df`` plus ``out``: the bare Avro datum of each row's trade fields, built per Arrow batch.
 
     ``fields`` names the five trade columns in schema order (default: the
-    trade field names).  A null required field fails the job, or with
-    ``strict=False`` gives a null datum.
+    trade field names), ``keep`` the other columns to return (default: all).  A null
+    required field fails the job, or with ``strict=False`` gives a null datum.
     """
+    names = fields or TRADE_FIELDS.fieldNames()
+    kept = df.columns if keep is None else list(keep)
+
+    def encode(batches):
+        for batch in batches:
+            value = avro_batches.encode(*[batch.column(c) for c in names], strict=strict)
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], value], names=[*kept, out])
 
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.BinaryType(), True)])
-    return df.mapInArrow(lambda it: encode_batches(it, out, fields, strict), schema)
+    return df.mapInArrow(encode, T.StructType([*[df.schema[c] for c in kept], T.StructField(out, T.BinaryType(), True)]))
 
 
 # ---------------------------------------------------------------- decoding
@@ -284,56 +275,22 @@ def decode_datum(buf: bytes) -> tuple:
     return conditions, symbol, price, volume, timestamp
 
 
-def decode_values(values: list) -> "pa.StructArray":
-    """Decode a list of payloads (bytes or None) into one Arrow struct array of DECODED.
-
-    Arrays are built from Python values, not from pandas, so a NaN price stays
-    NaN instead of turning into a null.
-    """
-    err, conds, sym, price, vol, ts = [], [], [], [], [], []
-    for value in values:
-        row = (None, None, None, None, None)
-        problem = None
-        if value is None:
-            problem = "null payload"
-        else:
-            try:
-                row = decode_datum(bytes(value))
-            except _Bad as exc:
-                problem = str(exc)
-        err.append(problem)
-        for target, v in zip((conds, sym, price, vol, ts), row):
-            target.append(v)
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(err, pa.string()),
-            pa.array(conds, pa.list_(pa.string())),
-            pa.array(sym, pa.string()),
-            pa.array(price, pa.float64()),
-            pa.array(vol, pa.float64()),
-            pa.array(ts, pa.int64()),
-        ],
-        names=DECODED.fieldNames(),
-    )
-
-
-def decode_batches(batches, value: str = "value", out: str = "_decoded"):
-    """``mapInArrow`` body: every input column unchanged plus ``out``, the decode result of ``value``."""
-    for batch in batches:
-        decoded = decode_values(batch.column(batch.schema.get_field_index(value)).to_pylist())
-        yield pa.RecordBatch.from_arrays(batch.columns + [decoded], names=batch.schema.names + [out])
-
-
-# Ship the decoder by value, so executors need not have this package installed.
+# Ship the codec by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def with_decoded(df: DataFrame, value: str = "value", out: str = "_decoded") -> DataFrame:
+def with_decoded(df: DataFrame, value: str = "value", out: str = "_decoded", keep: list[str] | None = None) -> DataFrame:
     """``df`` plus ``out``: STRUCT<error, trade fields> of each payload; ``error`` is null when it decoded.
 
-    Runs as ``mapInArrow``: each task decodes whole Arrow batches in one
-    Python worker, with no shuffle; it works on batch and streaming frames.
+    ``keep`` names the other columns to return (default: all).  Runs as ``mapInArrow``:
+    each task decodes whole Arrow batches in one Python worker, with no shuffle; it works
+    on batch and streaming frames.
     """
+    kept = df.columns if keep is None else list(keep)
+
+    def decode(batches):
+        for batch in batches:
+            trades = avro_batches.decode(batch.column(value), DECODED.fieldNames())
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], trades], names=[*kept, out])
 
-    schema = T.StructType(df.schema.fields + [T.StructField(out, DECODED, False)])
-    return df.mapInArrow(lambda it: decode_batches(it, value, out), schema)
+    return df.mapInArrow(decode, T.StructType([*[df.schema[c] for c in kept], T.StructField(out, DECODED, False)]))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.time import epoch_millis
 from tickbars.operators import wire
-from tickbars.sources.sizing import broadcast_if_small
+from tickbars.sources.tables import stored
 
 DEFAULT_TOPIC = "trades"
 # Offsets per block for the blocked scans: large enough that the per-block
@@ -118,7 +118,7 @@ def prior_max(rows: DataFrame, group: str, order: str, value: str, block: int =
     inside = F.max(value).over(
         Window.partitionBy(group, "_block").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     )
-    joined = blocked.withColumn("_inside", inside).join(broadcast_if_small(before), [group, "_block"], "left")
+    joined = blocked.withColumn("_inside", inside).join(before, [group, "_block"], "left")
     return joined.withColumn("prior_max", F.greatest("_inside", "_before_block")).drop(
         "_block", "_inside", "_before_block"
     )
@@ -270,15 +270,15 @@ def assign_offsets(
     earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     if base is not None:
-        starts = starts.join(broadcast_if_small(base), "partition", "left").withColumn(
+        starts = starts.join(base, "partition", "left").withColumn(
             "_start", F.col("_start") + F.coalesce(F.col("next_offset"), F.lit(0))
         )
-    starts = starts.select("partition", "_task", "_start", "_first")
+    starts = stored(starts.select("partition", "_task", "_start", "_first"), "offset-slices")
     if partition_col is None:
         rank = F.floor(F.col("_pos") / F.lit(partitions))
     else:
         rank = F.col("_pos") - F.col("_first")
-    out = tagged.join(broadcast_if_small(starts), ["partition", "_task"], "left")
+    out = tagged.join(starts, ["partition", "_task"], "left")
     return out.withColumn("offset", (F.col("_start") + rank).cast("long")).drop("_task", "_pos", "_start", "_first")
 
 

@@ -2,10 +2,9 @@
 
 A subscription is a symbol with the period ``[added_at, removed_at)`` it was
 active; a null ``removed_at`` means still active.  The subscription list is a
-small dimension (one row per symbol the feed is asked for), so the match is a
-broadcast range join when its size is within the broadcast threshold; above
-that Spark falls back to a shuffled equi-join on ``symbol`` with the time
-range as a post-filter.  Symbols compare as exact text.
+small dimension (one row per symbol the feed is asked for), which Spark broadcasts
+while it is within its threshold; above that the match is a shuffled equi-join on
+``symbol`` with the time range as a further condition.  Symbols compare as exact text.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.sources.sizing import broadcast_if_small
 
 
 def _active(subs: DataFrame) -> DataFrame:
@@ -25,7 +23,7 @@ def _active(subs: DataFrame) -> DataFrame:
 
 
 def _match(trades: DataFrame, subs: DataFrame, how: str) -> DataFrame:
-    active = broadcast_if_small(_active(subs))
+    active = _active(subs)
     # Compare in microseconds: subscription times carry microseconds, trade
     # times are whole milliseconds.
     trade_us = F.col("timestamp") * F.lit(1000)

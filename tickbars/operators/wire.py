@@ -27,18 +27,18 @@ TRADE_COLUMNS = ["trade_conditions", "symbol", "price", "volume", "timestamp"]
 def encode_trades(trades: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus ``value``, the bare Avro datum of each trade."""
     keep = list(keep or [])
-    return avro.with_encoded(trades.select(*keep, *TRADE_COLUMNS)).select(*keep, "value")
+    return avro.with_encoded(trades.select(*keep, *TRADE_COLUMNS), keep=keep)
 
 
-def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
-    """Log rows with a non-null payload and their decode result in ``_decoded``."""
-    return avro.with_decoded(log.where(F.col(value).isNotNull()), value, DECODED)
+def with_decoded(log: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Log rows with a non-null payload, their columns ``keep`` (default: all) and the decode result in ``_decoded``."""
+    return avro.with_decoded(log.where(F.col(value).isNotNull()), value, DECODED, keep)
 
 
 def decode_log(log: DataFrame, mode: str = FAILFAST, keep: list[str] | None = None) -> DataFrame:
     """Decoded trades of the log's non-null payloads, with ``keep`` log columns in front."""
     keep = ["topic", "partition", "offset"] if keep is None else list(keep)
-    decoded = with_decoded(log)
+    decoded = with_decoded(log.select("value", *[c for c in keep if c != "value"]), keep=keep)
     err = F.col(f"{DECODED}.error")
     if mode == FAILFAST:
         check = F.when(err.isNull(), F.lit(True)).otherwise(

@@ -92,13 +92,13 @@ def avro_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def messages_of(trades: DataFrame) -> DataFrame:
     """One null-key message per trade."""
-    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS))
+    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS), keep=[])
     return encoded.select(F.lit(None).cast("binary").alias("key"), "value")
 
 
 def keyed_messages_of(trades: DataFrame, order: list[str]) -> DataFrame:
     """One message per trade, keyed by symbol, with the columns that order a key's messages."""
-    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS, *order))
+    encoded = avro.with_encoded(trades.select(*wire.TRADE_COLUMNS, *order), keep=["symbol", *order])
     return encoded.select(F.encode(F.col("symbol"), "UTF-8").alias("key"), "value", *order)
 
 

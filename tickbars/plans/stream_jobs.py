@@ -14,7 +14,7 @@ from tickbars.schemas import FRAME, LOG_RECORD
 from tickbars.sources.frames import stream_frames, stream_parquet
 from tickbars.sources.tables import new_output_dir, table_path
 from tickbars.streaming import frames as frame_streams
-from tickbars.streaming import live
+from tickbars.streaming import live, update_log
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -23,24 +23,29 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
     return stream_parquet(spark, tables_dir, schema, glob=file_name, max_files_per_trigger=max_files_per_trigger)
 
 
+def _decoded(spark: SparkSession, tables_dir: str, folder: str, topic: str) -> str:
+    """Drain the log into stored trades and messages set aside; returns where they lie."""
+    log = stream_table(spark, tables_dir, "trade_log", LOG_RECORD)
+    live.run_decoder(log, f"{folder}/decoded", f"{folder}/decoded-checkpoint", topic)
+    return f"{folder}/decoded"
+
+
 def live_candles(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:
     """The live candle stream over the log; the latest emitted row of every candle.
 
-    A second stream over the same rows sets undecodable payloads aside.
+    One stream decodes the log and sets undecodable payloads aside, the other keeps the
+    candles of the trades it stored.
     """
     folder = new_output_dir(spark, "live-candles")
-    log = stream_table(spark, tables_dir, "trade_log", LOG_RECORD)
-    run = live.run_update_log(spark, log, f"{folder}/updates", f"{folder}/checkpoint", topic)
-    live.run_quarantine(log, f"{folder}/quarantine", f"{folder}/quarantine-checkpoint", topic)
-    return live.latest(live.read_update_log(spark, run.output))
+    trades = live.stored_trades(spark, _decoded(spark, tables_dir, folder, topic))
+    run = live.run_update_log(spark, trades, f"{folder}/updates", f"{folder}/checkpoint")
+    return update_log.latest(update_log.read(spark, run.output))
 
 
 def stream_decode_quarantine(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:
     """Payloads of the streamed log that do not decode, diverted to a quarantine table."""
-    folder = new_output_dir(spark, "stream-quarantine")
-    log = stream_table(spark, tables_dir, "trade_log", LOG_RECORD)
-    live.run_quarantine(log, f"{folder}/quarantine", f"{folder}/checkpoint", topic)
-    return live.read_quarantine(spark, f"{folder}/quarantine").drop("reason")
+    decoded = _decoded(spark, tables_dir, new_output_dir(spark, "stream-quarantine"), topic)
+    return live.read_quarantine(spark, decoded).drop("reason")
 
 
 def frame_ingest_stream(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:
@@ -62,15 +67,10 @@ def stream_frame_dedup(spark: SparkSession, tables_dir: str, window_ms: int = 60
     return spark.read.schema(FRAME).parquet(f"{folder}/frames")
 
 
-def candle_sink(spark: SparkSession, tables_dir: str, topic: str = "trades") -> DataFrame:
-    """Print every micro-batch's updated candles, untruncated, and keep them as the update log."""
+def candle_sink(spark: SparkSession, tables_dir: str, topic: str = "trades", rows: int = 20) -> DataFrame:
+    """Print ``rows`` of every micro-batch's updated candles, untruncated, and keep all of them as the update log."""
     folder = new_output_dir(spark, "candle-sink")
-    run = live.run_update_log(
-        spark,
-        stream_table(spark, tables_dir, "trade_log", LOG_RECORD),
-        f"{folder}/updates",
-        f"{folder}/checkpoint",
-        topic,
-        console=True,
-    )
-    return live.read_update_log(spark, run.output)
+    output = f"{folder}/updates"
+    trades = live.decoded_trades(stream_table(spark, tables_dir, "trade_log", LOG_RECORD), topic)
+    live.run_update_log(spark, trades, output, f"{folder}/checkpoint", write=update_log.writer(output, console=rows))
+    return update_log.read(spark, output)

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tickbars.operators import log as log_ops
 from tickbars.schemas import LOG_RECORD
+from tickbars.sources.tables import path_exists
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset"]
 
@@ -34,21 +35,6 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The log table at ``path`` as an unbounded stream of its files, oldest first."""
-    reader = spark.readStream.schema(LOG_RECORD).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
-def log_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def append(
     messages: DataFrame,
     path: str,
@@ -62,7 +48,7 @@ def append(
     written (read back from the committed table) and the offset range.
     """
     spark = messages.sparkSession
-    existing = read_log(spark, path) if log_exists(spark, path) else None
+    existing = read_log(spark, path) if path_exists(spark, path) else None
     base = log_ops.next_offsets(existing, topic) if existing is not None else None
     msgs = messages.withColumn("topic", F.lit(topic))
     placed = log_ops.assign_offsets(msgs, base, partitions, partition_col="partition" if keyed else None)

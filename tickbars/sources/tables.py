@@ -82,3 +82,38 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/tickbars/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps read the same rows even if executors are lost, and Spark knows how large
+    the table is, so it broadcasts a small one by its own threshold.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The store that holds ``path`` and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, found = _file_system(spark, path)
+    return store.exists(found)
+
+
+def folder_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names in the folder ``path`` that start with ``prefix``, from one listing; none if there is no folder."""
+    store, found = _file_system(spark, path)
+    if not store.exists(found):
+        return []
+    return sorted(n for n in (s.getPath().getName() for s in store.listStatus(found)) if n.startswith(prefix))
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether the job that writes the table ``path`` has committed it."""
+    return path_exists(spark, f"{path}/_SUCCESS")

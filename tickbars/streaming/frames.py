@@ -5,7 +5,8 @@ quarantine and its accepted trades appended to the log, all inside one
 ``foreachBatch`` call keyed by the batch id.  The log append is made
 idempotent per batch: a batch's messages are written to their own folder
 ``batch=N`` of the log table, replaced wholesale if the batch is replayed
-after a failure, so a restart never loses or repeats a trade.
+after a failure, so a restart never loses or repeats a trade.  Each batch also
+stores the next free offset of every partition, which is all that the next one reads.
 
 De-duplication compares each batch with the recent landings that the batch before
 handed on, bounded by a watermark on landing time.
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbars.functions import avro
 from tickbars.operators import feed
 from tickbars.operators import log as log_ops
-from tickbars.schemas import FRAME
+from tickbars.schemas import FRAME, TRADE_FIELDS
 from tickbars.streaming.live import finish
 
 # ---------------------------------------------------------------- de-duplication
@@ -71,11 +72,10 @@ def run_dedup(
 
 
 def _next_offsets(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame | None:
-    """Next free offset per partition after the batches before ``batch_id``, so a replay gives the same numbers."""
+    """Next free offset of every partition after the batch before ``batch_id``, so a replay gives the same numbers."""
     if not batch_id:
         return None
-    ends = spark.read.schema("partition int, next_offset long, batch long").parquet(f"{log_path}-offsets")
-    return ends.where(F.col("batch") < batch_id).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+    return spark.read.schema("partition int, next_offset long").parquet(f"{log_path}-offsets/batch={batch_id - 1}")
 
 
 def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: int):
@@ -83,15 +83,16 @@ def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: i
         judged = feed.enforce_schema(frames).persist()
         try:
             feed.rejected_trades(judged).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-            accepted = avro.with_encoded(
-                feed.accepted_trades(judged).select("trade_conditions", "symbol", "price", "volume", "timestamp")
-            )
+            accepted = avro.with_encoded(feed.accepted_trades(judged).select(*TRADE_FIELDS.fieldNames()), keep=[])
             messages = accepted.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
-            placed = log_ops.assign_offsets(messages, _next_offsets(frames.sparkSession, log_path, batch_id), partitions)
+            before = _next_offsets(frames.sparkSession, log_path, batch_id)
+            placed = log_ops.assign_offsets(messages, before, partitions)
             placed = placed.withColumn("timestamp", F.current_timestamp())
             placed.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-            ends = placed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-            ends.write.mode("overwrite").parquet(f"{log_path}-offsets/batch={batch_id}")
+            # A partition without new messages keeps its place.
+            ends = placed.select("partition", (F.col("offset") + 1).alias("next_offset"))
+            ends = (ends if before is None else ends.unionByName(before)).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+            ends.coalesce(1).write.mode("overwrite").parquet(f"{log_path}-offsets/batch={batch_id}")
         finally:
             judged.unpersist()
 
@@ -121,9 +122,3 @@ def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:
     """Messages written by the streaming ingest, with the log's message columns."""
     stored = spark.read.option("basePath", log_path).parquet(log_path)
     return stored.select("key", "value", "topic", "partition", "offset")
-
-
-def land_frames(frames: DataFrame, folder: str) -> None:
-    """Append frames to a landing folder as new files (what the feed collector does)."""
-    frames.select(*FRAME.fieldNames()).write.mode("append").parquet(folder)
-

@@ -1,27 +1,29 @@
-"""The live candle stream: trade log -> Avro decode -> valid trades -> watermarked candles.
+"""The live candle stream: trade log -> stored trades -> watermarked candles.
 
-The stream is plain Structured Streaming: the stateful operator is Spark's
-windowed aggregation with ``withWatermark("event_time", "1 minute")``, run in
-update mode.  Each micro-batch's updated candles go to a ``foreachBatch``
-writer that stores them under ``batch_id=N/`` with an overwrite, so a batch
-replayed after a failure replaces its own rows and the update log never holds
-a batch twice.  Offsets, open candles and the watermark live in the query's
-checkpoint folder.
+Two chained streams do the work.  The first decodes each payload once and stores its
+trades and, apart from them, the messages it sets aside.  The second reads the stored
+trades and keeps the candles: Spark's windowed aggregation with
+``withWatermark("event_time", "1 minute")`` in update mode.  Spark's file sink lists the
+files of committed batches, and its file source reads only those, so either stream can
+stop or fail and start again without losing or repeating a trade.
+
+Each micro-batch's updated candles go to the update log (see ``update_log``).  Offsets,
+open candles and the watermark live in each query's checkpoint folder.
 
 Spark drops a row as late when its window closed before the batch started:
 the late-row cut of batch n is the watermark in force in batch n-1, that is
 the newest valid trade time of batches 0..n-2 minus the delay.  State of a
 window is evicted once the batch's own watermark passes its end.
 
-Undecodable payloads never stop the stream: they are routed to a quarantine
-sink by a second query over the same source.  So are, on request, trades stamped
-well after their message was appended: one clock that runs ahead would otherwise
-move the watermark and close every symbol's candles early.
+Set aside are payloads that do not decode and, on request, trades stamped well after
+their message was appended: one clock that runs ahead would otherwise move the watermark
+and close every symbol's candles early.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Event
 
@@ -31,42 +33,45 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickbars.functions.time import MINUTE_MS, event_time, interval_string
 from tickbars.operators import candles, wire
-from tickbars.schemas import CANDLE, CANDLE_COLUMNS
+from tickbars.schemas import CANDLE_COLUMNS
+from tickbars.streaming import update_log
 
 DELAY_MS = MINUTE_MS
 
 
 UNDECODABLE = "undecodable"
 STAMPED_AHEAD = "stamped ahead"
-SET_ASIDE = "topic string, partition int, offset long, value binary, reason string"
-
+PLACE = ["topic", "partition", "offset"]
+#: What the decoding stream stores, in the folders ``aside=false`` and ``aside=true``.
+JUDGED = (
+    "topic string, partition int, offset long, value binary, reason string, trade_conditions array<string>, "
+    "symbol string, price double, volume double, timestamp long, aside boolean"
+)
 
-def _topic_rows(log_stream: DataFrame, topic: str) -> DataFrame:
-    """Rows of ``topic`` with their append time in ms, which decoding would hide behind the trade's own."""
-    return log_stream.where(F.col("topic") == F.lit(topic)).withColumn("appended_ms", F.unix_millis("timestamp"))
 
+def judged_messages(log_stream: DataFrame, topic: str = "trades", max_ahead_ms: int | None = None) -> DataFrame:
+    """Every non-null message of ``topic``, decoded: its trade, or ``aside`` with the payload and the reason.
 
-def decoded_trades(log_stream: DataFrame, topic: str = "trades", max_ahead_ms: int | None = None) -> DataFrame:
-    """Decoded trades of ``topic`` with their log position; null and undecodable payloads skipped.
-
-    With ``max_ahead_ms``, trades stamped more than that after their append time are skipped too.
+    With ``max_ahead_ms``, trades stamped more than that after their append time are set aside too.
     """
-    trades = wire.decode_log(
-        _topic_rows(log_stream, topic), wire.PERMISSIVE, keep=["topic", "partition", "offset", "appended_ms"]
-    )
+    # The append time in ms; decoding would hide it behind the trade's own.
+    rows = log_stream.where(F.col("topic") == F.lit(topic)).select(*PLACE, "value", F.unix_millis("timestamp").alias("appended_ms"))
+    decoded, trade = wire.with_decoded(rows), F.col(wire.DECODED)
+    reason = F.when(trade["error"].isNotNull(), F.lit(UNDECODABLE))
     if max_ahead_ms is not None:
-        trades = trades.where(F.col("timestamp") - F.col("appended_ms") <= F.lit(max_ahead_ms))
-    return trades.drop("appended_ms")
+        reason = reason.when(trade["timestamp"] - F.col("appended_ms") > F.lit(max_ahead_ms), F.lit(STAMPED_AHEAD))
+    return decoded.withColumn("reason", reason).select(
+        *PLACE,
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "reason",
+        *[trade[c].alias(c) for c in wire.TRADE_COLUMNS],
+        F.col("reason").isNotNull().alias("aside"),
+    )
 
 
-def set_aside(log_stream: DataFrame, topic: str = "trades", max_ahead_ms: int | None = None) -> DataFrame:
-    """The non-null messages that ``decoded_trades`` skips, with the reason."""
-    decoded = wire.with_decoded(_topic_rows(log_stream, topic))
-    reason = F.when(F.col(f"{wire.DECODED}.error").isNotNull(), F.lit(UNDECODABLE))
-    if max_ahead_ms is not None:
-        ahead = F.col(f"{wire.DECODED}.timestamp") - F.col("appended_ms") > F.lit(max_ahead_ms)
-        reason = reason.when(ahead, F.lit(STAMPED_AHEAD))
-    return decoded.select("topic", "partition", "offset", "value", reason.alias("reason")).where("reason is not null")
+def decoded_trades(log_stream: DataFrame, topic: str = "trades", max_ahead_ms: int | None = None) -> DataFrame:
+    """The trades of ``judged_messages`` with their log position."""
+    return judged_messages(log_stream, topic, max_ahead_ms).where("not aside").select(*PLACE, *wire.TRADE_COLUMNS)
 
 
 def watermarked_valid(trades: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -114,20 +119,6 @@ class no_data_batches:
         return False
 
 
-def _batch_writer(output: str, console: bool = False):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        path = f"{output}/batch_id={batch_id}"
-        batch.select(*CANDLE_COLUMNS).write.mode("overwrite").parquet(path)
-        if console:
-            # Every row, untruncated; one partition at a time comes to the driver.
-            print(f"-------- batch {batch_id} --------\n" + " | ".join(CANDLE_COLUMNS))
-            for row in batch.sparkSession.read.schema(CANDLE).parquet(path).toLocalIterator():
-                print(" | ".join(map(str, row)))
-
-    return write
-
-
 class BatchLog(StreamingQueryListener):
     """Keeps the progress of every micro-batch of the queries that run while it listens.
 
@@ -163,6 +154,9 @@ class BatchLog(StreamingQueryListener):
                 "input_rows": int(p.numInputRows),
                 "watermark": times.get("watermark"),
                 "max_event_time": times.get("max"),
+                "held": sum(o.numRowsTotal for o in p.stateOperators),
+                "freed": sum(o.numRowsRemoved for o in p.stateOperators),
+                "dropped": sum(o.numRowsDroppedByWatermark for o in p.stateOperators),
             }
 
     def onQueryTerminated(self, event) -> None:
@@ -186,41 +180,32 @@ def finish(query: StreamingQuery) -> None:
 
 
 def start_update_log(
-    log_stream: DataFrame,
+    trades: DataFrame,
     output: str,
     checkpoint: str,
-    topic: str = "trades",
     delay_ms: int = DELAY_MS,
-    name: str | None = None,
-    console: bool = False,
     trigger: dict | None = None,
-    max_ahead_ms: int | None = None,
+    write: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the candle stream and return the running query; it goes on until ``stop()`` is called.
+    """Start the candle stream over ``trades`` and return the running query; it goes on until ``stop()`` is called.
 
-    Updated candles of each batch go to ``output``.  ``trigger`` takes the options of
-    Spark's ``trigger``, such as ``{"processingTime": "10 seconds"}``; without it a
-    batch starts as soon as the last one ends.  How much a batch reads is an option of
-    the source.  ``max_ahead_ms`` skips trades from clocks that run further ahead.
+    Updated candles of each batch go to the update log at ``output``, or to ``write``.
+    ``trigger`` takes the options of Spark's ``trigger``, such as
+    ``{"processingTime": "10 seconds"}``; without it a batch starts as soon as the last
+    one ends.  How much a batch reads is an option of the source.
     """
-    updates = candle_updates(decoded_trades(log_stream, topic, max_ahead_ms), delay_ms)
-    writer = updates.writeStream.outputMode("update").foreachBatch(_batch_writer(output, console))
-    writer = writer.option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
+    writer = candle_updates(trades, delay_ms).writeStream.outputMode("update")
+    writer = writer.foreachBatch(write or update_log.writer(output)).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def run_update_log(
     spark: SparkSession,
-    log_stream: DataFrame,
+    trades: DataFrame,
     output: str,
     checkpoint: str,
-    topic: str = "trades",
     delay_ms: int = DELAY_MS,
-    name: str | None = None,
-    console: bool = False,
-    max_ahead_ms: int | None = None,
+    write: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamRun:
     """Run the candle stream over everything available now; write the update log to ``output``.
 
@@ -228,9 +213,7 @@ def run_update_log(
     gives, then stops; started again on the same checkpoint it resumes where it left off.
     """
     with BatchLog(spark) as batches:
-        query = start_update_log(
-            log_stream, output, checkpoint, topic, delay_ms, name, console, {"availableNow": True}, max_ahead_ms
-        )
+        query = start_update_log(trades, output, checkpoint, delay_ms, {"availableNow": True}, write)
         return StreamRun(output, checkpoint, batches.finish(query))
 
 
@@ -289,7 +272,7 @@ def run_final_candles(
     return StreamRun(output, checkpoint)
 
 
-def start_quarantine(
+def start_decoder(
     log_stream: DataFrame,
     output: str,
     checkpoint: str,
@@ -297,35 +280,46 @@ def start_quarantine(
     trigger: dict | None = None,
     max_ahead_ms: int | None = None,
 ) -> StreamingQuery:
-    """Start diverting the messages that the candle stream skips to a Parquet quarantine, append-only."""
+    """Start storing the log's trades, and apart from them the messages set aside, at ``output``."""
     writer = (
-        set_aside(log_stream, topic, max_ahead_ms)
+        judged_messages(log_stream, topic, max_ahead_ms)
         .writeStream.outputMode("append")
         .format("parquet")
+        .partitionBy("aside")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def run_quarantine(
+def run_decoder(
     log_stream: DataFrame, output: str, checkpoint: str, topic: str = "trades", max_ahead_ms: int | None = None
 ) -> None:
-    """Divert what is there now to the quarantine, then stop."""
-    finish(start_quarantine(log_stream, output, checkpoint, topic, {"availableNow": True}, max_ahead_ms))
+    """Store what is there now, then stop."""
+    finish(start_decoder(log_stream, output, checkpoint, topic, {"availableNow": True}, max_ahead_ms))
+
+
+def stored_trades(spark: SparkSession, output: str, stream: bool = True) -> DataFrame:
+    """The trades stored by the decoding stream, with their log position, as a stream or a batch."""
+    if stream:
+        # A stream can start before the first trade is stored, but not before the folder is there.
+        spark.createDataFrame([], JUDGED).write.mode("ignore").partitionBy("aside").parquet(output)
+    reader = spark.readStream if stream else spark.read
+    return reader.schema(JUDGED).parquet(output).where("not aside").select(*PLACE, *wire.TRADE_COLUMNS)
 
 
 @dataclass
 class CandleService:
-    """A live candle stream and its quarantine, both running until ``stop``."""
+    """A running candle stream and the stream that decodes its trades, until ``stop``."""
 
     output: str
-    quarantine: str
+    decoded: str
+    decoder: StreamingQuery
     candles: StreamingQuery
-    aside: StreamingQuery
 
     def settle(self) -> None:
-        """Wait until the candles of everything that has arrived are written; raise if the stream failed."""
+        """Wait until the candles of everything that has arrived are written; raise if a stream failed."""
+        self.decoder.processAllAvailable()
         self.candles.processAllAvailable()
 
     def stop(self) -> None:
@@ -334,11 +328,10 @@ class CandleService:
         Started again on the same folder, the service goes on where it stopped.
         """
         try:
-            self.candles.processAllAvailable()
-            self.aside.processAllAvailable()
+            self.settle()
         finally:
+            self.decoder.stop()
             self.candles.stop()
-            self.aside.stop()
 
 
 def start_service(
@@ -349,31 +342,24 @@ def start_service(
     trigger: dict | None = None,
     max_ahead_ms: int | None = None,
 ) -> CandleService:
-    """Start the candle stream with its quarantine; output and checkpoints lie in ``folder``."""
-    output, quarantine = f"{folder}/updates", f"{folder}/quarantine"
-    candle_query = start_update_log(
-        log_stream, output, f"{folder}/checkpoint", topic, delay_ms, trigger=trigger, max_ahead_ms=max_ahead_ms
-    )
+    """Start the decoding and the candle stream; output and checkpoints lie in ``folder``."""
+    output, decoded = f"{folder}/updates", f"{folder}/decoded"
+    trades = stored_trades(log_stream.sparkSession, decoded)
+    decoder = start_decoder(log_stream, decoded, f"{folder}/decoded-checkpoint", topic, trigger, max_ahead_ms)
     try:
-        aside = start_quarantine(log_stream, quarantine, f"{folder}/quarantine-checkpoint", topic, trigger, max_ahead_ms)
+        candle_query = start_update_log(trades, output, f"{folder}/checkpoint", delay_ms, trigger)
     except Exception:
-        candle_query.stop()
+        decoder.stop()
         raise
-    return CandleService(output, quarantine, candle_query, aside)
+    return CandleService(output, decoded, decoder, candle_query)
 
 
 # ---------------------------------------------------------------- reading what a run left
 
 
-def read_update_log(spark: SparkSession, output: str) -> DataFrame:
-    """The update log: every candle row with the batch that emitted it."""
-    stored = spark.read.option("basePath", output).parquet(output)
-    return stored.select(F.col("batch_id").cast("long").alias("batch_id"), *CANDLE_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The messages set aside, with the reason."""
-    return spark.read.schema(SET_ASIDE).parquet(output)
+def read_quarantine(spark: SparkSession, decoded: str) -> DataFrame:
+    """The messages that the decoding stream set aside, with the reason."""
+    return spark.read.schema(JUDGED).parquet(decoded).where("aside").select(*PLACE, "value", "reason")
 
 
 def saved_candles(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -395,22 +381,3 @@ def saved_candles(spark: SparkSession, checkpoint: str) -> DataFrame:
         F.col("window.end").alias("window_end"),
         *[F.col(f"c.{name}").alias(name) for name in CANDLE_COLUMNS[3:]],
     )
-
-
-def latest(updates: DataFrame) -> DataFrame:
-    """The last emitted row of every candle (highest batch id)."""
-    last = F.max_by(F.struct(*CANDLE_COLUMNS[2:]), F.col("batch_id"))
-    return (
-        updates.groupBy("symbol", "window_start")
-        .agg(last.alias("_c"))
-        .select("symbol", "window_start", *[F.col(f"_c.{c}").alias(c) for c in CANDLE_COLUMNS[2:]])
-    )
-
-
-def revision_counts(updates: DataFrame) -> DataFrame:
-    """How many batches emitted each candle, and the first and last of them."""
-    return updates.groupBy("symbol", "window_start").agg(
-        F.count(F.lit(1)).alias("revisions"),
-        F.min("batch_id").alias("first_batch"),
-        F.max("batch_id").alias("last_batch"),
-    )
