@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import cover, language, mixing, nearest, page_text, passages, pieces, secrets, sharding, simhash
+from tickbars.llm import cover, infill, language, mixing, nearest, page_text, passages, phrases, pieces, secrets, sharding, simhash
 from tickbars.llm.common import stored, word_count
 from tickbars.sources.tables import new_output_dir, table_path
 
@@ -115,3 +115,23 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another, small changes included."""
     return passages.shared_passages(_table(spark, tables_dir, "documents"), least=50, similarity=0.8)
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the text rebuilt from that, as digests."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    made = infill.restore_texts(infill.fill_in_middle(documents).drop("text"))
+    return made.select(
+        "doc_id",
+        "infill.n",
+        "infill.form",
+        "infill.prefix_chars",
+        "infill.middle_chars",
+        F.sha2(F.col("infill.output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words per language whose words belong together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
