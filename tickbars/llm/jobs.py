@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import cover, infill, language, mixing, nearest, page_text, passages, phrases, pieces, secrets, sharding, simhash
+from tickbars.llm import cover, infill, language, mixing, nearest, page_text, passages, phrases, pieces, secrets, sharding, simhash, toxicity
 from tickbars.llm.common import stored, word_count
 from tickbars.sources.tables import new_output_dir, table_path
 
@@ -135,3 +135,11 @@ def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of two or three words per language whose words belong together most."""
     return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").withColumn("held_out", language.held_out(F.col("doc_id")))
+    model = toxicity.fit(documents.where("not held_out"), _table(spark, tables_dir, "labels"))
+    scored = toxicity.score_texts(documents.select("doc_id", "held_out", "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
