@@ -27,6 +27,8 @@ BREAKS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 TABLE = bytes.maketrans(
     ascii_uppercase.encode() + BREAKS + SPACES, ascii_lowercase.encode() + b"\n" * len(BREAKS) + b" " * len(SPACES)
 )
+#: Parts of a group whose phrases are ranked on their own before they are ranked together.
+PARTS = 16
 #: Bytes of text counted at a time.
 CHUNK = 16 << 20
 
@@ -141,6 +143,14 @@ def phrase_counts(texts: DataFrame, seed: int, longest: int, least: int) -> Data
             yield pa.RecordBatch.from_arrays([*map(pa.array, [label, *codes, counts])], names=["lang", *names, "n"])
 
     windows = texts.mapInArrow(run, f"lang long, {', '.join(f'{n} long' for n in names)}, n long")
+    # Windows with equal first words meet in one task.  A word that makes its phrase too rare
+    # is left out there, from the last one back, so few rows are left to sum.
+    counted = windows.repartition("lang", *names[: min(2, longest - 1)])
+    for size in range(longest, 1, -1):
+        counted = counted.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+        often = F.col("n") if size == longest else F.sum("n").over(Window.partitionBy("lang", *names[:size]))
+        dropped = names[size - 1]
+        counted = counted.withColumn(dropped, F.when(often >= int(least), F.col(dropped)).otherwise(F.lit(0)))
     sizes = " + ".join(f"1 - grouping({n})" for n in names)
     # A phrase that a piece's end cuts off ends in an empty word.
     cut_off = " or ".join(f"grouping({n}) = 0 and {n} = 0" for n in names)
@@ -148,7 +158,7 @@ def phrase_counts(texts: DataFrame, seed: int, longest: int, least: int) -> Data
     return texts.sparkSession.sql(
         f"select lang, {columns}, cast({sizes} as int) as words, sum(n) as n from {{windows}} group by lang, rollup({columns}) "
         f"having ({sizes} = 0 or sum(n) >= {int(least)}) and not ({cut_off})",
-        windows=windows,
+        windows=counted,
     )
 
 
@@ -219,8 +229,11 @@ def collocations(
     together = scored[0]
     for other in scored[1:]:
         together = together.unionByName(other)
-    order = Window.partitionBy("lang").orderBy(F.desc("at.score"), F.desc("a"), "phrase")
-    best = together.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each part of a group first, so that one task never ranks all of its phrases.
+    best = together.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS)))
+    for ranked in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*ranked).orderBy(F.desc("at.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     group_names = known.select(F.col("code").alias("lang"), F.substring("word", 2, 1 << 30).alias("name"))
     totals = counts.where("words = 0").select("lang", "n").join(group_names, "lang")
     return best.join(totals, "lang").select(
