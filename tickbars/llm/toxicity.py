@@ -283,7 +283,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, sample_
     for value, count in counts.items():
         chance = F.when(F.col("label") == value, min(1.0, sample_rows / 2 / count)).otherwise(chance)
     drawn = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / float(1 << 30)
-    rows = documents.where("text is not null").join(known.where(drawn < chance), key).select("text", "label")
+    # About ``sample_rows`` small rows, however many labels there are, so texts need no shuffle.
+    chosen = F.broadcast(known.where(drawn < chance))
+    rows = documents.where("text is not null").join(chosen, key).select("text", "label")
     return rows, counts.get(1, 0) / max(1, sum(counts.values()))
 
 
