@@ -7,17 +7,20 @@ fresh folder under the session's shared folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import avro
 from tickbars.functions.time import MINUTE_MS, event_time, utc_day_of, window_start_ms
-from tickbars.operators import candle_table, candles, wire
+from tickbars.operators import candle_table, candles, neighbours, trade_history, wire
 from tickbars.operators import log as log_ops
 from tickbars.schemas import CANDLE_COLUMNS, LOG_RECORD
 from tickbars.sources import log_table
-from tickbars.sources.tables import new_output_dir, read_table
+from tickbars.sources.tables import new_output_dir, read_table, stored
 
 DEFAULT_TOPIC = log_ops.DEFAULT_TOPIC
 
@@ -164,10 +167,13 @@ def topic_rekey(
     """
     path = new_output_dir(spark, "rekeyed-log")
     rows = log_ops.topic_rows(read_table(spark, tables_dir, "relay_log"), topic)
-    wire.undecodable_rows(rows).write.parquet(f"{path}-quarantine")
-    decoded = wire.with_decoded(rows).where(F.col(f"{wire.DECODED}.error").isNull())
-    messages = decoded.select(
-        F.encode(F.col(f"{wire.DECODED}.symbol"), "UTF-8").alias("key"),
+    judged = wire.with_decoded(rows).select(
+        *LOG_RECORD.fieldNames(), *[F.col(f"{wire.DECODED}.{name}").alias(name) for name in ("error", "symbol")]
+    )
+    judged = stored(judged, "judged-messages")
+    judged.where("error is not null").select("topic", "partition", "offset", "value", "error").write.parquet(f"{path}-quarantine")
+    messages = judged.where("error is null").select(
+        F.encode(F.col("symbol"), "UTF-8").alias("key"),
         "value",
         F.lit(new_topic).alias("topic"),
         "timestamp",
@@ -280,21 +286,19 @@ def log_candles(trades: DataFrame) -> DataFrame:
     return candles.ohlcv(candles.valid_trades(trades), tiebreak=candles.log_order())
 
 
-def backfill(spark: SparkSession, log: DataFrame, table_path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Decode ``log`` (quarantining undecodable payloads), build candles, write their days.
+def backfill(spark: SparkSession, log: DataFrame, table_path: str, history: str, topic: str = DEFAULT_TOPIC) -> None:
+    """Decode ``log`` into the trade history at ``history``, build its candles and write their days.
 
-    Returns the quarantine (one row per undecodable payload) so callers can
-    count it.
+    Payloads that do not decode are kept aside in the history.
     """
-    trades, quarantine = decode_with_quarantine(spark, log, topic)
-    candle_table.write_days(log_candles(trades), table_path)
-    return quarantine
+    trade_history.load(log_ops.topic_rows(log, topic), history, "backfill")
+    candle_table.write_days(log_candles(trade_history.trades(spark, history)), table_path)
 
 
 def candle_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Candles of the whole log written as a day-partitioned table, read back."""
     path = new_output_dir(spark, "candles")
-    backfill(spark, _log(spark, tables_dir), path, topic)
+    backfill(spark, _log(spark, tables_dir), path, f"{path}-history", topic)
     return candle_table.read_candles(spark, path)
 
 
@@ -316,52 +320,77 @@ def retry_free_candles(spark: SparkSession, tables_dir: str, topic: str = DEFAUL
     )
 
 
-def rerun_day(spark: SparkSession, log: DataFrame, table_path: str, day: str, topic: str = DEFAULT_TOPIC) -> None:
-    """Recompute the candles of UTC ``day`` (YYYY-MM-DD) from all its trades and replace that day only."""
-    trades, _ = decode_with_quarantine(spark, log, topic)
-    start = F.to_date(F.lit(day))
-    in_day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86_400_000)).cast("int")) == start
-    candle_table.write_days(log_candles(trades.where(in_day)), table_path)
+def rerun_days(spark: SparkSession, history: str, table_path: str, days: Sequence[date]) -> None:
+    """Recompute the candles of these UTC days from the trade history and replace those days only."""
+    candle_table.write_days(log_candles(trade_history.trades(spark, history, days)), table_path)
 
 
-def candle_backfill_rerun(spark: SparkSession, tables_dir: str, day: str = "2026-03-03") -> DataFrame:
+def candle_backfill_rerun(spark: SparkSession, tables_dir: str, day: date = date(2026, 3, 3)) -> DataFrame:
     """Backfill the whole log, then rerun one day twice; the table must equal a single backfill."""
-    log = _log(spark, tables_dir)
     path = new_output_dir(spark, "candles")
-    backfill(spark, log, path)
-    rerun_day(spark, log, path, day)
-    rerun_day(spark, log, path, day)
+    backfill(spark, _log(spark, tables_dir), path, f"{path}-history")
+    rerun_days(spark, f"{path}-history", path, [day])
+    rerun_days(spark, f"{path}-history", path, [day])
     return candle_table.read_candles(spark, path)
 
 
-def upsert_new_rows(spark: SparkSession, log: DataFrame, new_rows: DataFrame, table_path: str, topic: str = DEFAULT_TOPIC) -> None:
-    """Merge candles touched by ``new_rows`` into the table, each recomputed from all of ``log``.
+def upsert_new_rows(
+    spark: SparkSession, new_rows: DataFrame, table_path: str, history: str, name: str, topic: str = DEFAULT_TOPIC
+) -> None:
+    """Add ``new_rows`` to the trade history as load ``name`` and merge the candles they touch into the table.
 
-    The touched keys are found from the new rows alone; only the trades of
-    those candles are re-aggregated (a semi-join of all trades against the
-    touched keys), then merged by (symbol, window_start).
+    Only the new rows are decoded.  Touched candles are recomputed from all their trades,
+    read from the days that the new rows fall on.
     """
-    new_trades, _ = decode_with_quarantine(spark, new_rows, topic)
+    trade_history.load(log_ops.topic_rows(new_rows, topic), history, name)
+    added = candles.valid_trades(trade_history.trades(spark, history, name=name))
     minute = window_start_ms("timestamp", MINUTE_MS).alias("_minute")
-    touched = candles.valid_trades(new_trades).select("symbol", minute).distinct()
-    all_trades, _ = decode_with_quarantine(spark, log, topic)
-    affected = all_trades.withColumn("_minute", minute).join(touched, ["symbol", "_minute"], "left_semi")
-    revised = log_candles(affected.drop("_minute"))
-    candle_table.merge(spark, table_path, revised)
+    touched = added.select("symbol", minute).distinct()
+    days = [r["day"] for r in added.select("day").distinct().collect()]
+    affected = trade_history.trades(spark, history, days).withColumn("_minute", minute).join(touched, ["symbol", "_minute"], "left_semi")
+    candle_table.merge(spark, table_path, log_candles(affected.drop("_minute")))
 
 
 def candle_table_upsert(spark: SparkSession, tables_dir: str, cut: str = "2026-03-03 12:00:00") -> DataFrame:
     """Backfill the rows appended before ``cut`` (UTC), then merge in the candles the later rows touch."""
     log = _log(spark, tables_dir)
     cut_us = F.lit(_utc_micros(cut))
-    before = log.where(F.unix_micros("timestamp") < cut_us)
-    after = log.where(F.unix_micros("timestamp") >= cut_us)
     path = new_output_dir(spark, "candles")
-    backfill(spark, before, path)
-    upsert_new_rows(spark, log, after, path)
+    backfill(spark, log.where(F.unix_micros("timestamp") < cut_us), path, f"{path}-history")
+    upsert_new_rows(spark, log.where(F.unix_micros("timestamp") >= cut_us), path, f"{path}-history", "later")
     return candle_table.read_candles(spark, path)
 
 
+def trade_history_load(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Both message logs loaded into one trade history, a day of log time after the other, the last one twice."""
+    path = new_output_dir(spark, "trade-history")
+    named = [read_table(spark, tables_dir, n).withColumn("source", F.lit(n)) for n in ("trade_log", "relay_log")]
+    logs = log_ops.topic_rows(named[0].unionByName(named[1]), topic).withColumn("appended", utc_day_of("timestamp"))
+    days = sorted(r["appended"] for r in logs.select("appended").distinct().collect())
+    for day in days + days[-1:]:
+        trade_history.load(logs.where(F.col("appended") == F.lit(day)), path, day.isoformat())
+    if not days:
+        trade_history.load(logs, path, "empty")
+    return trade_history.trades(spark, path).select("source", "partition", "offset", "day", *wire.TRADE_COLUMNS)
+
+
+def relay_price_check(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Every relayed trade next to the latest direct trade of its symbol at that time."""
+    direct, relayed = (
+        log_ops.decoded_trades(read_table(spark, tables_dir, name), topic).where(neighbours.finite_trade())
+        for name in ("trade_log", "relay_log")
+    )
+    rows = relayed.select("partition", "offset", "symbol", "timestamp", "price")
+    priced = direct.withColumnsRenamed({"price": "direct_price"}).withColumn("direct_time", F.col("timestamp"))
+    found = neighbours.latest_before(rows, priced, ["partition", "offset"], ["direct_price", "direct_time"])
+    return found.select(
+        *rows.columns,
+        "latest.direct_price",
+        (F.col("timestamp") - F.col("latest.direct_time")).alias("age_ms"),
+        (F.col("price") / F.col("latest.direct_price") - 1).alias("deviation"),
+    )
+
+
 def _utc_micros(text: str) -> int:
     from datetime import datetime, timezone
 

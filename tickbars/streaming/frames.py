@@ -78,6 +78,18 @@ def _next_offsets(spark: SparkSession, log_path: str, batch_id: int) -> DataFram
     return spark.read.schema("partition int, next_offset long").parquet(f"{log_path}-offsets/batch={batch_id - 1}")
 
 
+def append_batch(messages: DataFrame, log_path: str, batch_id: int, partitions: int, partition_col: str | None = None) -> None:
+    """Append a batch's messages (key, value, topic) to the log table at ``log_path``; a replayed batch replaces its own."""
+    before = _next_offsets(messages.sparkSession, log_path, batch_id)
+    placed = log_ops.assign_offsets(messages, before, partitions, partition_col)
+    placed = placed.withColumn("timestamp", F.current_timestamp())
+    placed.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+    # A partition without new messages keeps its place.
+    ends = placed.select("partition", (F.col("offset") + 1).alias("next_offset"))
+    ends = (ends if before is None else ends.unionByName(before)).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+    ends.coalesce(1).write.mode("overwrite").parquet(f"{log_path}-offsets/batch={batch_id}")
+
+
 def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: int):
     def write(frames: DataFrame, batch_id: int) -> None:
         judged = feed.enforce_schema(frames).persist()
@@ -85,14 +97,7 @@ def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: i
             feed.rejected_trades(judged).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
             accepted = avro.with_encoded(feed.accepted_trades(judged).select(*TRADE_FIELDS.fieldNames()), keep=[])
             messages = accepted.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
-            before = _next_offsets(frames.sparkSession, log_path, batch_id)
-            placed = log_ops.assign_offsets(messages, before, partitions)
-            placed = placed.withColumn("timestamp", F.current_timestamp())
-            placed.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-            # A partition without new messages keeps its place.
-            ends = placed.select("partition", (F.col("offset") + 1).alias("next_offset"))
-            ends = (ends if before is None else ends.unionByName(before)).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
-            ends.coalesce(1).write.mode("overwrite").parquet(f"{log_path}-offsets/batch={batch_id}")
+            append_batch(messages, log_path, batch_id, partitions)
         finally:
             judged.unpersist()
 

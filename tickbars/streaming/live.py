@@ -74,6 +74,13 @@ def decoded_trades(log_stream: DataFrame, topic: str = "trades", max_ahead_ms: i
     return judged_messages(log_stream, topic, max_ahead_ms).where("not aside").select(*PLACE, *wire.TRADE_COLUMNS)
 
 
+def timed_trades(log_stream: DataFrame, topic: str = "trades") -> DataFrame:
+    """Decoded trades with their place in the log and ``log_us``, the append time in microseconds."""
+    # The append time is taken first; decoding would hide it behind the trade's own.
+    rows = log_stream.where(F.col("topic") == F.lit(topic)).select(*PLACE, "value", F.unix_micros("timestamp").alias("log_us"))
+    return wire.decode_log(rows, wire.PERMISSIVE, [*PLACE, "log_us"])
+
+
 def watermarked_valid(trades: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Valid trades with ``event_time`` and a watermark of ``delay_ms`` on it.
 

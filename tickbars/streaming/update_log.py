@@ -22,7 +22,10 @@ from tickbars.schemas import CANDLE, CANDLE_COLUMNS
 from tickbars.sources.tables import folder_names, is_written
 
 FAN_IN = 16
-UPDATE = T.StructType([T.StructField("batch_id", T.LongType()), *CANDLE.fields])
+
+
+def _logged(row: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("batch_id", T.LongType()), *row.fields])
 
 
 def _folder(output: str, level: int, first: int) -> str:
@@ -61,12 +64,12 @@ def _readable(spark: SparkSession, output: str, fan_in: int) -> list[tuple[int,
         found = [f for f in found if f not in unfinished]
 
 
-def read(spark: SparkSession, output: str, fan_in: int = FAN_IN) -> DataFrame:
-    """Every candle row that the stream emitted, with its ``batch_id``."""
+def read(spark: SparkSession, output: str, fan_in: int = FAN_IN, row: T.StructType = CANDLE) -> DataFrame:
+    """Every row that the stream emitted, a candle unless ``row`` says otherwise, with its ``batch_id``."""
     chosen = _readable(spark, output, fan_in)
     if not chosen:
-        return spark.createDataFrame([], UPDATE)
-    return spark.read.schema(UPDATE).parquet(*[_folder(output, *f) for f in chosen])
+        return spark.createDataFrame([], _logged(row))
+    return spark.read.schema(_logged(row)).parquet(*[_folder(output, *f) for f in chosen])
 
 
 def superseded(spark: SparkSession, output: str, fan_in: int = FAN_IN) -> list[str]:
@@ -80,24 +83,24 @@ def superseded(spark: SparkSession, output: str, fan_in: int = FAN_IN) -> list[s
     ]
 
 
-def writer(output: str, console: int = 0, fan_in: int = FAN_IN) -> Callable[[DataFrame, int], None]:
+def writer(output: str, console: int = 0, fan_in: int = FAN_IN, row: T.StructType = CANDLE) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that adds each batch to the log at ``output``.
 
-    With ``console``, up to that many of its candles are printed, untruncated.
+    With ``console``, up to that many of its rows are printed, untruncated.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, path = batch.sparkSession, _folder(output, 0, batch_id)
-        rows = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), *CANDLE_COLUMNS)
+        rows = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), *row.names)
         rows.write.mode("overwrite").parquet(path)
         if console:
             print(f"-------- batch {batch_id} --------")
-            spark.read.schema(UPDATE).parquet(path).select(*CANDLE_COLUMNS).show(console, truncate=False)
+            spark.read.schema(_logged(row)).parquet(path).select(*row.names).show(console, truncate=False)
         level, width = 1, fan_in
         while (batch_id + 1) % width == 0:
             start, part = batch_id + 1 - width, width // fan_in
             parts = [_folder(output, level - 1, first) for first in range(start, batch_id + 1, part)]
-            merged = spark.read.schema(UPDATE).parquet(*parts).hint("rebalance")
+            merged = spark.read.schema(_logged(row)).parquet(*parts).hint("rebalance")
             merged.write.mode("overwrite").parquet(_folder(output, level, start))
             level, width = level + 1, width * fan_in
 
