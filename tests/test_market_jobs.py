@@ -44,9 +44,13 @@ def _records(spark, rows):
 
 def test_replay_is_stored_in_order_over_many_files(spark, tmp_path):
     made = np.random.default_rng(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = _records(spark, [("A", int(made.integers(0, 900)), 1) for _ in range(3000)]).repartition(7)
     path = str(tmp_path / "replay")
-    replay.store(rows, path)
+    try:
+        replay.store(rows, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     found = replay.read(spark, path).orderBy("position").collect()
     assert [r["position"] for r in found] == list(range(3000))
     keys = [(r["timestamp"], r["seq"]) for r in found]
