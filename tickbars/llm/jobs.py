@@ -51,10 +51,13 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spans of leaked credentials in every document, counted by kind."""
+def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Spans of leaked credentials in every document, counted by kind.
+
+    With a ``ledger`` that is kept, only texts that are new to it are scanned.
+    """
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(documents, new_output_dir(spark, "secret-ledger"))
+    found = secrets.find_secrets(documents, ledger or new_output_dir(spark, "secret-ledger"))
 
     def count(rule: str):
         return F.size(F.filter("secrets", lambda s: s["rule"] == rule)).cast("long")

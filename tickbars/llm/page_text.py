@@ -11,7 +11,7 @@ that could be either follows its surroundings.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -20,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A tag that never closes ends at the next one, so broken pages take no longer to read.
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^<>"']++)*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?/][^>]*>",
+    rf"|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*+)({ATTRIBUTES})>"
+    r"|<[!?/][^<>]*+>",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -46,6 +48,17 @@ ASIDE_WORDS = frozenset(
     " recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored"
     " subscribe subscription tags teaser toolbar topbar widget widgets".split()
 )
+#: Words that may stand beside those in the name of boilerplate; any other word makes the name a hint only.
+PLAIN_WORDS = frozenset(
+    "area article articles bar blog body bottom box btn button buttons col column container content entry foot global group"
+    " head heading holder icons inner inline item items left link links list main module news outer page panel post posts"
+    " primary reader right row secondary section site slot stories story text thread title top unit user wrap wrapper x".split()
+)
+#: Elements whose ids are often made from a heading's text, and the words that mark them all the same.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+READER_WORDS = frozenset("comment comments disqus replies reply respond".split())
+#: Words for adverts, which are also left out in the middle of a line.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising adsense promo sponsor sponsored".split())
 #: Those of them that some pages put around everything.
 WRAPPER_TAGS = frozenset("form fieldset".split())
 MAIN_TAGS = frozenset("article main".split())
@@ -54,7 +67,7 @@ MAIN_WORDS = frozenset("article body content entry main post story text".split()
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 #: Weights of the classifier; positive speaks for content.
-BIAS, ASIDE, HEADER, IN_MAIN, MAIN_NAME, PARAGRAPH, LINKS, LONG = 0.5, -12.0, -8.0, 3.0, 1.5, 1.5, -4.0, 2.0
+BIAS, ASIDE, HEADER, HINT, IN_MAIN, MAIN_NAME, PARAGRAPH, LINKS, LONG = 0.5, -12.0, -8.0, -3.0, 3.0, 1.5, 1.5, -4.0, 2.0
 #: Cost of telling neighbours apart, and blocks with one parent.
 NEXT, SIBLING = 0.5, 0.75
 #: Characters from which an article elsewhere on the page counts as its content.
@@ -74,6 +87,9 @@ class _Element:
     number: int
     parent: int
     names: set[str]
+    #: Whether its names say that it holds boilerplate, or only hint at it.
+    marked: bool
+    hinted: bool
     hidden: bool
     #: Number of the last element inside, characters outside links, and whether a main element is inside.
     end: int
@@ -81,9 +97,29 @@ class _Element:
     holds_main: bool = False
 
 
+def _judge_names(tag: str, attributes: str) -> tuple[set[str], bool, bool]:
+    """All words in an element's names, whether one of them marks boilerplate, and whether one hints at it."""
+    found, marked, hinted = set(), False, False
+    for m in NAMES.finditer(attributes):
+        from_heading = m[1].lower() == "id" and (tag in HEADINGS or tag == "section")
+        for name in (m[2] or m[3] or m[4] or "").split():
+            words = {w.lower() for w in WORDS.findall(name)}
+            found |= words
+            if words & ASIDE_WORDS:
+                sure = words <= ASIDE_WORDS | PLAIN_WORDS and not (from_heading and (tag in HEADINGS or not words & READER_WORDS))
+                marked, hinted = marked or sure, hinted or not sure
+    return found, marked, hinted
+
+
 def _element(tag: str, attributes: str, number: int, parent: int) -> _Element:
-    names = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")}
-    return _Element(tag, number, parent, set() if tag in ("html", "body") else names, bool(HIDDEN.search(attributes)), number)
+    judged = (set(), False, False) if tag in ("html", "body") else _judge_names(tag, attributes)
+    return _Element(tag, number, parent, *judged, bool(HIDDEN.search(attributes)), number)
+
+
+def is_advert(tag: str, attributes: str) -> bool:
+    """Whether an element within a line is an advert by its names."""
+    names, marked, _ = _judge_names(tag, attributes)
+    return marked and bool(names & ADVERT_WORDS)
 
 
 def _priors(elements: list[_Element]) -> list[float]:
@@ -98,7 +134,7 @@ def _priors(elements: list[_Element]) -> list[float]:
         above.end, above.size = max(above.end, e.end), above.size + e.size
         above.holds_main |= e.holds_main or e.tag == "main"
     fixed = [e.hidden or e.tag in ASIDE_TAGS - WRAPPER_TAGS for e in elements]
-    marked = [e.tag in WRAPPER_TAGS or bool(e.names & ASIDE_WORDS) or "header" in e.names for e in elements]
+    marked = [e.tag in WRAPPER_TAGS or e.marked or "header" in e.names for e in elements]
     most = [2 * e.size > elements[0].size for e in elements]
     aside, articles = [False] * len(elements), []
     for i, e in enumerate(elements[1:], 1):
@@ -111,7 +147,7 @@ def _priors(elements: list[_Element]) -> list[float]:
     for i, e in enumerate(elements[1:], 1):
         prior, main = priors[e.parent], mains[e.parent]
         around = e.holds_main or most[i] and first_end >= i and last_start <= e.end
-        if fixed[i] or not around and (e.tag in WRAPPER_TAGS or e.names & ASIDE_WORDS):
+        if fixed[i] or not around and (e.tag in WRAPPER_TAGS or e.marked):
             prior = min(prior, ASIDE)
         elif not main and (e.tag == "header" or "header" in e.names and not around):
             prior = min(prior, HEADER)
@@ -120,20 +156,26 @@ def _priors(elements: list[_Element]) -> list[float]:
                 prior, main = max(prior, IN_MAIN), True
             elif e.names & MAIN_WORDS:
                 prior = max(prior, MAIN_NAME)
+            if e.hinted and not around:
+                # Its surroundings and its own text can outvote this.
+                prior += HINT
         priors[i], mains[i] = prior, main
     return priors
 
 
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, references decoded and white space made single."""
-    elements = [_Element("", 0, 0, set(), False, 0)]
+    elements = [_Element("", 0, 0, set(), False, False, False, 0)]
     stack, blocks, holders = elements[:], [], []
     pieces: list[str] = []
     linked: list[str] = []
     link = False
+    opened: Counter[str] = Counter()
+    #: The advert within a line that is being read, and how many elements of its kind are open in it.
+    advert, depth = "", 0
 
     def end_block() -> None:
-        nonlocal link
+        nonlocal link, advert
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             top = stack[-1]
@@ -148,9 +190,11 @@ def read_blocks(html: str) -> list[Block]:
             holders.append(top.number)
         pieces.clear()
         linked.clear()
-        link = False
+        link, advert = False, ""
 
     def put(text: str) -> None:
+        if advert:
+            return
         pieces.append(text)
         if link:
             linked.append(text)
@@ -166,6 +210,11 @@ def read_blocks(html: str) -> list[Block]:
                 put(" ")
             continue
         if tag in INLINE:
+            if tag == advert:
+                depth += -1 if token[2] else 1
+                advert = advert if depth else ""
+            elif not advert and not token[2] and tag not in VOID and is_advert(tag, token[4]):
+                advert, depth = tag, 1
             if tag == "a":
                 link = not token[2]
             elif tag == "br":
@@ -173,14 +222,16 @@ def read_blocks(html: str) -> list[Block]:
             continue
         end_block()
         if token[2]:
-            if any(e.tag == tag for e in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            if opened[tag]:
+                while (last := stack.pop().tag) != tag:
+                    opened[last] -= 1
+                opened[tag] -= 1
         elif tag not in VOID and not token[4].rstrip().endswith("/"):
             if tag in CLOSES_ITSELF and stack[-1].tag == tag or stack[-1].tag == "p":
-                stack.pop()
+                opened[stack.pop().tag] -= 1
             elements.append(_element(tag, token[4], len(elements), stack[-1].number))
             stack.append(elements[-1])
+            opened[tag] += 1
     put(html[at:])
     end_block()
     priors = _priors(elements)

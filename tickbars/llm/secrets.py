@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEDGER = "blob binary, versions array<long>, spans array<struct<rule:string,start:int,end:int>>"
+SPANS = "array<struct<version:bigint,start:int,end:int>>"
+LEDGER = f"blob binary, versions array<long>, spans {SPANS}"
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def rule_spans(text: Column, rule: Rule) -> Column:
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(F.lit(rule.name).alias("rule"), start.alias("start"), end.alias("end"))
+        span = F.struct(F.lit(rule.version).cast("long").alias("version"), start.alias("start"), end.alias("end"))
         found = F.when(F.length(part["judged"]) >= rule.least, F.array(span)).otherwise(F.array().cast(SPANS))
         return F.struct(end.alias("at"), F.concat(state["spans"], found).alias("spans"))
 
@@ -75,9 +76,6 @@ def rule_spans(text: Column, rule: Rule) -> Column:
     return F.when(F.regexp_like(text, pattern), F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(none)
 
 
-SPANS = "array<struct<rule:string,start:int,end:int>>"
-
-
 def update_ledger(texts: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> None:
     """Scan the contents in ``texts`` (blob, text) that ``ledger`` lacks and append them.
 
@@ -109,25 +107,30 @@ def update_ledger(texts: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
 
 
 def ledger_findings(spark, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """(blob, spans) for contents with findings under the given rules, ordered by start, then rule."""
+    """(blob, spans) for contents with findings under exactly the given rules, ordered by start, then rule.
+
+    What earlier versions of a rule found stays in the ledger but is not returned.
+    """
     names = F.array(*[F.lit(r.name) for r in rules])
     versions = F.array(*[F.lit(r.version).cast("long") for r in rules])
-    rank = F.array_position(names, F.col("s.rule"))
+    rank = F.array_position(versions, F.col("s.version"))
     return (
         spark.read.schema(LEDGER)
         .parquet(ledger)
         .where(F.arrays_overlap("versions", versions) & (F.size("spans") > 0))
-        .select("blob", F.explode("spans").alias("s"))
-        .where(F.array_contains(names, F.col("s.rule")))
+        .select("blob", F.explode("spans").alias("s"), rank.alias("rank"))
+        .where("rank > 0")
+        .select("blob", F.struct("s.start", "rank", F.element_at(names, F.col("rank").cast("int")).alias("rule"), "s.end").alias("span"))
         .groupBy("blob")
-        .agg(F.sort_array(F.collect_set(F.struct("s.start", rank.alias("rank"), "s.rule", "s.end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set("span")).alias("spans"))
     )
 
 
 def find_secrets(rows: DataFrame, ledger: str, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``secrets``, an array of (start, rank, rule, end), to every row.
 
-    Null and empty texts have none.  Repeated rows each keep their own row, an empty
+    ``ledger`` can be kept from run to run: texts that it holds are not scanned again, and
+    a changed rule is a new one.  Null and empty texts have none.  Repeated rows each keep their own row, an empty
     input gives an empty result, and an input column named ``secrets`` is replaced.
     """
     keyed = rows.drop("secrets").withColumn("__blob", blob_id(F.col(text)))
