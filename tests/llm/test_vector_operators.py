@@ -49,7 +49,11 @@ def test_links_and_components_match_all_pairs(spark, vectors, monkeypatch, block
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
 
 
-def test_nearest_neighbours_reach_the_recall(spark, vectors):
+@pytest.mark.parametrize("small", [False, True])
+def test_nearest_neighbours_reach_the_recall(spark, vectors, monkeypatch, small):
+    if small:  # leaves are split again, and rows and queries of a leaf cut into parts
+        for name, value in {"LEAF": 10, "LEAF_SAMPLE": 8, "BLOCK": 16, "ASKED": 8}.items():
+            monkeypatch.setattr(nearest, name, value)
     frame = _frame(spark, vectors)
     found = nearest.nearest_neighbours(frame, frame.where("vec_id % 5 = 0"), k=10).orderBy("query_id", "rank").collect()
     rows = np.array(vectors)
@@ -68,6 +72,22 @@ def test_nearest_neighbours_reach_the_recall(spark, vectors):
     assert {r["query_id"] for r in found} == set(range(0, len(rows), 5))
 
 
+def test_a_split_tree_files_rows_in_smaller_leaves(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(40, 8))[rng.integers(0, 40, 4000)] + rng.normal(scale=0.1, size=(4000, 8))
+    tree = nearest.fit_tree(rows[:50], leaf_rows=25)
+    before = tree.file(rows)
+    schema = "vec_id long, vector array<double>, leaf int"
+    filed = spark.createDataFrame([(i, r.tolist(), int(n)) for i, (r, n) in enumerate(zip(rows, before))], schema)
+    assert not nearest.split_large_leaves(tree, filed, 4000)
+    assert nearest.split_large_leaves(tree, filed, 200)
+    after = tree.file(rows)
+    assert np.bincount(after).max() < 500 < np.bincount(before).max()
+    assert sorted(tree.visits(rows[0])) == list(range(tree.leaves))
+    # Splitting keeps old leaves whole: each new leaf lies within one of them.
+    assert all(len(set(before[after == leaf])) == 1 for leaf in set(after))
+
+
 def test_few_and_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert cover.near_duplicates(empty).collect() == []

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by a tree of k-means clusters, searched best bin first.
 
-The tree is fitted on a bounded sample and every vector is filed under one leaf.  A
-query walks the tree with a priority queue that always opens the cluster with the
+The top of the tree is fitted on a bounded sample; leaves that hold too many of all
+vectors are split again where their vectors lie, so the tree grows with the table.
+Every vector is filed under one leaf.  A query walks the tree with a priority queue that always opens the cluster with the
 largest inner product next.  How many leaves a query visits is calibrated: exact
 neighbours of a few queries are found among all vectors, and the visits widen until
 they would have met the asked share of them.
@@ -10,8 +11,10 @@ they would have met the asked share of them.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,12 @@ from pyspark.sql import functions as F
 from tickbars.llm.common import stored
 from tickbars.llm.vectors import common_length, matrix, sample_vectors, usable
 
-#: Rows that one task scores together.
+#: Rows, and queries, that one task scores together.
 BLOCK = 8192
+ASKED = 32768
+#: Fewest rows worth a leaf of their own, and sampled rows behind every leaf split off later.
+LEAF = 1024
+LEAF_SAMPLE = 64
 FOUND = "query long, vec_id long, score double"
 
 
@@ -41,6 +48,21 @@ class Tree:
         self.leaf.append(-1)
         return len(self.leaf) - 1
 
+    def graft(self, nodes: pa.Table) -> None:
+        """Put trees below leaves: rows (leaf, node, parent, center), node 0 being the leaf itself."""
+        at = {leaf: node for node, leaf in enumerate(self.leaf) if leaf >= 0}
+        placed: dict[tuple[int, int], int] = {}
+        centers = matrix(nodes["center"])
+        leaf, node, parent = (nodes[name].to_numpy() for name in ("leaf", "node", "parent"))
+        for i in np.lexsort((node, leaf)):
+            above = placed.get((leaf[i], parent[i]), at[leaf[i]])
+            placed[leaf[i], node[i]] = self.add(centers[i])
+            self.children[above].append(placed[leaf[i], node[i]])
+        self.leaves = 0
+        for i, below in enumerate(self.children):
+            self.leaf[i] = -1 if below else self.leaves
+            self.leaves += not below
+
     def file(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each row: down the tree by the nearest center."""
         out = np.zeros(len(rows), dtype=np.int32)
@@ -101,6 +123,36 @@ def fit_tree(sample: np.ndarray, branching: int = 8, leaf_rows: int = 128, round
     return tree
 
 
+def split_large_leaves(tree: Tree, filed: DataFrame, most: int) -> bool:
+    """Split every leaf with more than ``most`` rows of ``filed``, each in one task; False if there is none.
+
+    A leaf is split on ``LEAF_SAMPLE`` of its rows for every ``most`` it holds.
+    """
+    large = filed.groupBy("leaf").count().where(F.col("count") > most)
+    drawn = F.pmod(F.xxhash64(F.lit("leaf"), "vec_id"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, LEAF_SAMPLE / most)))
+
+    def split(rows: pa.Table) -> pa.Table:
+        vectors = matrix(rows["vector"])[np.argsort(rows["vec_id"].to_numpy(), kind="stable")]
+        below = fit_tree(vectors, leaf_rows=LEAF_SAMPLE)
+        parent = {child: node for node, children in enumerate(below.children) for child in children}
+        nodes = sorted(parent)
+        return pa.table(
+            {
+                "leaf": pa.array([rows["leaf"][0].as_py()] * len(nodes), pa.int32()),
+                "node": pa.array(nodes, pa.int32()),
+                "parent": pa.array([parent[n] for n in nodes], pa.int32()),
+                "center": pa.array([below.centers[n] for n in nodes], pa.list_(pa.float64())),
+            }
+        )
+
+    # One row per node of the tree, whose size ``most`` bounds.
+    found = filed.where(drawn).join(F.broadcast(large), "leaf").select("leaf", "vec_id", "vector").groupBy("leaf")
+    nodes = found.applyInArrow(split, "leaf int, node int, parent int, center array<double>").toArrow()
+    if nodes.num_rows:
+        tree.graft(nodes)
+    return nodes.num_rows > 0
+
+
 def best_rows(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its ``k`` rows of largest inner product, ties to the smaller id.
 
@@ -173,6 +225,10 @@ def nearest_neighbours(
     are searched once, and of those only the ``k + 1`` smallest keys are candidates,
     which is all that any query can need; so a vector that fills a third of the table
     costs no more than any other.  Empty inputs give an empty result.
+
+    A leaf holds about twice the square root of the number of rows at most, so the share of
+    rows that a query meets falls as the table grows, and the tree, which every task holds,
+    grows with the square root only.
     """
     spark = rows.sparkSession
     good = rows.where(usable(F.col(vector))).select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
@@ -188,36 +244,42 @@ def nearest_neighbours(
     sample, count = sample_vectors(good, "vec_id", "vector", sample_rows)
     tree = fit_tree(sample)
 
+    kind = dict(good.dtypes)["vector"]
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaf = tree.file(matrix(batch.column(1))) if batch.num_rows else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], ["vec_id", "vector", "leaf"])
 
-    filed = stored(kept.select("vec_id", "vector").mapInArrow(file, f"vec_id long, vector {dict(good.dtypes)['vector']}, leaf int"), "filed-vectors")
-    visits = leaves_to_visit(filed, tree, sample[:: max(1, len(sample) // calibration_queries)][:calibration_queries], k + 1, recall)
+    def all_filed(vectors: DataFrame) -> DataFrame:
+        return stored(vectors.select("vec_id", "vector").mapInArrow(file, f"vec_id long, vector {kind}, leaf int"), "filed-vectors")
 
-    # At most one row per leaf of the tree, whose size the sample bounds.
-    sizes = {r["leaf"]: -(-r["count"] // BLOCK) for r in filed.groupBy("leaf").count().collect()}
-    blocks = [sizes.get(i, 0) for i in range(tree.leaves)]
+    filed = all_filed(kept)
+    if split_large_leaves(tree, filed, max(LEAF, 2 * math.isqrt(count))):
+        filed = all_filed(filed)
+    visits = leaves_to_visit(filed, tree, sample[:: max(1, len(sample) // calibration_queries)][:calibration_queries], k + 1, recall)
 
     def open_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix(batch.column(1))
-            at, leaves, parts = [], [], []
-            for i, query in enumerate(vectors):
-                for _, leaf in zip(range(visits), tree.visits(query)):
-                    at += [i] * blocks[leaf]
-                    leaves += [leaf] * blocks[leaf]
-                    parts += range(blocks[leaf])
-            taken = batch.take(pa.array(at, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(leaves, pa.int32()), pa.array(parts, pa.int32())], ["query", "vector", "leaf", "part"]
-            )
-
-    distinct = stored(asked.groupBy("vector").agg(F.min("query_id").alias("query")).select("query", "vector"), "queries")
-    opened = distinct.mapInArrow(open_leaves, f"query long, vector {dict(good.dtypes)['vector']}, leaf int, part int")
-    per_leaf = F.element_at(F.array(*[F.lit(max(1, b)) for b in blocks]), F.col("leaf") + 1)
-    parted = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), per_leaf).cast("int"))
+            leaves = [list(islice(tree.visits(query), visits)) for query in matrix(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], ["query", "vector", "leaves"])
+
+    distinct = asked.groupBy("vector").agg(F.min("query_id").alias("query")).select("query", "vector")
+    distinct = stored(distinct.mapInArrow(open_leaves, f"query long, vector {kind}, leaves array<int>"), "queries")
+    opened = distinct.select("query", "vector", F.explode("leaves").alias("leaf"))
+    # A leaf with many rows or queries is cut into parts on either side, and all its parts meet.
+    rows_in = filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("row_parts"))
+    asked_in = opened.groupBy("leaf").agg(F.ceil(F.count("*") / ASKED).cast("int").alias("query_parts"))
+    parts = F.broadcast(stored(rows_in.join(asked_in, "leaf"), "leaf-parts"))
+
+    def dealt(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Each row in one part of its own side, once for every part of the other."""
+        return (
+            side.join(parts, "leaf")
+            .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(key, "vector", "leaf", "row_part", "query_part")
+        )
 
     def score(asking: pa.Table, candidates: pa.Table) -> pa.Table:
         if not asking.num_rows or not candidates.num_rows:
@@ -225,7 +287,11 @@ def nearest_neighbours(
         ids = candidates["vec_id"].to_numpy()
         return _found(asking["query"].to_numpy(), matrix(asking["vector"]), matrix(candidates["vector"]), ids, k + 1)
 
-    found = opened.groupBy("leaf", "part").cogroup(parted.groupBy("leaf", "part")).applyInArrow(score, FOUND)
+    meeting = [
+        side.groupBy("leaf", "row_part", "query_part")
+        for side in (dealt(opened, "query", "query_part", "row_part"), dealt(filed, "vec_id", "row_part", "query_part"))
+    ]
+    found = meeting[0].cogroup(meeting[1]).applyInArrow(score, FOUND)
     best = _top(found, k + 1).drop("rank")
     back = asked.join(distinct, "vector").select("query_id", "query").join(best, "query").where("query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
