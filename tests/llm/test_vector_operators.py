@@ -27,9 +27,10 @@ def _frame(spark, vectors):
     return spark.createDataFrame([(i, v, 1) for i, v in enumerate([*vectors, *ODD])], SCHEMA)
 
 
-@pytest.mark.parametrize("block", [8192, 64])
-def test_links_and_components_match_all_pairs(spark, vectors, monkeypatch, block):
+@pytest.mark.parametrize(("block", "pivots"), [(8192, 1024), (64, 1024), (32, 3)])
+def test_links_and_components_match_all_pairs(spark, vectors, monkeypatch, block, pivots):
     monkeypatch.setattr(cover, "BLOCK", block)
+    monkeypatch.setattr(cover, "PIVOTS", pivots)  # with few, large cells get pivots of their own
     found = {r["vec_id"]: r for r in cover.near_duplicates(_frame(spark, vectors)).collect()}
     rows = np.array(vectors)
     rows /= np.linalg.norm(rows, axis=1)[:, None]

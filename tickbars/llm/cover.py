@@ -1,7 +1,8 @@
 """Exact near-duplicate embeddings by joining cover trees with each other.
 
 Vectors of length 1 whose cosine is at least ``c`` are at most ``sqrt(2 - 2c)`` apart.
-Vectors are dealt into blocks around pivots.  Each block gets a cover tree: nested
+Vectors are dealt into cells around pivots, and large cells again around pivots of their
+own; a block is a cell, or a part of one that is still too large.  Each block gets a cover tree: nested
 nodes whose radii halve from level to level.  Two trees are walked down together: a
 pair of nodes that lie too far apart for their radii is dropped, one so close that all
 its vectors must be near each other is taken whole, and the rest goes down a level.
@@ -24,6 +25,10 @@ from tickbars.llm.vectors import common_length, matrix, sample_vectors, unit, us
 BLOCK = 8192
 LEVELS = 4
 WIDEST = 0.5
+#: Most pivots of the whole table, most pivots of one large cell, and the vectors those are chosen from.
+PIVOTS = 1024
+INNER = 64
+CELL_SAMPLE = 2048
 #: Room for rounding in bounds; pairs this near the threshold are decided by their cosine.
 SLACK = 1e-5
 #: Node pairs held at a time.
@@ -191,6 +196,49 @@ def _distance(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * rows @ pivots.T, 0))
 
 
+def _cells(dealt: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, rows and radius of every cell that holds a vector: one row per pivot."""
+    found = dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).orderBy("cell").toArrow()
+    return tuple(found[name].to_numpy() for name in ("cell", "n", "radius"))
+
+
+def _inner_pivots(dealt: DataFrame) -> dict[int, np.ndarray]:
+    """For each cell with more than ``BLOCK`` vectors, pivots among them: one per block, ``INNER`` at most."""
+    large = dealt.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    drawn = F.pmod(F.xxhash64(F.lit("cell"), "vec_id"), F.col("n")) < CELL_SAMPLE
+    block, most = BLOCK, INNER
+
+    def choose(rows: pa.Table) -> pa.Table:
+        vectors = unit(matrix(rows["vector"]))[np.argsort(rows["vec_id"].to_numpy(), kind="stable")]
+        chosen = _pivots(vectors, min(most, -(-rows["n"][0].as_py() // block)))
+        cell = pa.array([rows["cell"][0].as_py()] * len(chosen), pa.int32())
+        return pa.table({"cell": cell, "pivot": pa.array(list(chosen), pa.list_(pa.float64()))})
+
+    found = dealt.join(F.broadcast(large), "cell").where(drawn).select("cell", "n", "vec_id", "vector")
+    found = found.groupBy("cell").applyInArrow(choose, "cell int, pivot array<double>").toArrow()
+    cell, pivots = found["cell"].to_numpy(), matrix(found["pivot"])
+    return {int(c): pivots[cell == c] for c in np.unique(cell)}
+
+
+def _met_cells(
+    vectors: np.ndarray, pivots: np.ndarray, reach: np.ndarray, inner: list[np.ndarray], inner_reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, inner cell) near enough for a link, in order of the rows.
+
+    Inner cells are numbered through the outer ones; only those of outer cells that a row reaches are looked at.
+    """
+    rows, cells = np.nonzero(_distance(vectors, pivots) <= reach)
+    first = np.cumsum([0, *map(len, inner)])
+    found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
+    for cell in np.unique(cells):
+        at = rows[cells == cell]
+        i, j = np.nonzero(_distance(vectors[at], inner[cell]) <= inner_reach[first[cell] : first[cell + 1]])
+        found.append((at[i], first[cell] + j))
+    rows, cells = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(rows, kind="stable")
+    return rows[order], cells[order]
+
+
 def near_duplicates(
     rows: DataFrame, cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding", sample_rows: int = 8192
 ) -> DataFrame:
@@ -204,7 +252,8 @@ def near_duplicates(
 
     A block meets only the blocks whose pivot is near enough for some pair, so clustered
     data need few of them; where all vectors lie equally far apart every block meets
-    every other, which no exact method avoids.
+    every other, which no exact method avoids.  The pivots, which every task holds, are
+    at most ``PIVOTS * INNER``.
     """
     spark = rows.sparkSession
     named = rows.select(F.col(key).cast("long").alias("vec_id"), F.when(usable(F.col(vector)), F.col(vector)).alias("vector"))
@@ -221,7 +270,7 @@ def near_duplicates(
             F.lit(True).alias("kept"),
         )
     reach = float(np.sqrt(2 - 2 * cosine)) + SLACK
-    pivots = _pivots(unit(sample), min(1024, -(-count // BLOCK)))
+    pivots = _pivots(unit(sample), min(PIVOTS, -(-count // BLOCK)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,29 +282,50 @@ def near_duplicates(
 
     nodes = distinct.select("vector", "vec_id", "copies")
     dealt = stored(nodes.mapInArrow(deal, f"vector {kind}, vec_id long, copies long, cell int, away double"), "cells")
-    # One row per pivot.
-    cells = {r["cell"]: r for r in dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
-    parts = [-(-cells[i]["n"] // BLOCK) if i in cells else 0 for i in range(len(pivots))]
-    first = np.concatenate([[0], np.cumsum(parts)]).tolist()
-    radius = np.array([cells[i]["radius"] if i in cells else -10.0 for i in range(len(pivots))])
-    at = F.col("cell") + 1
-    block = F.element_at(F.array(*map(F.lit, first)), at) + F.pmod(
-        F.xxhash64("vec_id"), F.element_at(F.array(*[F.lit(max(1, p)) for p in parts]), at)
+    outer_reach = np.full(len(pivots), -10.0)
+    cell, _, radius = _cells(dealt)
+    outer_reach[cell] = radius + reach
+    large = _inner_pivots(dealt)
+    inner = [large.get(i, pivots[i : i + 1]) for i in range(len(pivots))]
+    offset = np.cumsum([0, *map(len, inner)])
+
+    def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors, outer = unit(matrix(batch.column(0))), batch.column(3).to_numpy()
+                cell, away = np.empty(len(outer), dtype=np.int32), np.empty(len(outer))
+                for c in np.unique(outer):
+                    gap = _distance(vectors[outer == c], inner[c])
+                    cell[outer == c], away[outer == c] = offset[c] + gap.argmin(axis=1), gap.min(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(cell), pa.array(away)], batch.schema.names)
+
+    if large:
+        dealt = stored(dealt.mapInArrow(deal_again, dealt.schema), "inner-cells")
+    cell, size, radius = _cells(dealt)
+    parts, inner_reach = np.zeros(offset[-1], dtype=np.int64), np.full(offset[-1], -10.0)
+    parts[cell], inner_reach[cell] = -(-size // BLOCK), radius + reach
+    first = np.cumsum(parts) - parts
+    blocks = spark.createDataFrame(
+        [(int(c), int(first[c]), int(parts[c])) for c in cell], "cell int, first int, parts int"
     )
+    block = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))
 
     def grow(rows: pa.Table) -> pa.Table:
         vectors = unit(matrix(rows["vector"]))
         levels = cover_levels(vectors)
         order = np.lexsort((np.arange(len(levels)), *levels.T[::-1]))
-        meets = _distance(vectors, pivots) <= radius + reach
-        partners = [[b for c in np.flatnonzero(row) for b in range(first[c], first[c + 1])] for row in meets[order]]
+        row, met = _met_cells(vectors[order], pivots, outer_reach, inner, inner_reach)
+        each = parts[met]
+        partners = np.repeat(first[met] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        ends = np.cumsum(np.bincount(row, weights=each, minlength=len(order)))
         lists = pa.list_(pa.int32())
         out = rows.select(["vector", "vec_id", "copies", "block"]).take(pa.array(order))
         out = out.append_column("place", pa.array(np.arange(len(order)), pa.int32()))
         out = out.append_column("levels", pa.array(levels[order].tolist(), lists))
-        return out.append_column("partners", pa.array(partners, lists))
+        ends = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+        return out.append_column("partners", pa.ListArray.from_arrays(ends, pa.array(partners, pa.int32())))
 
-    grown = dealt.withColumn("block", block.cast("int")).groupBy("block").applyInArrow(
+    grown = dealt.join(F.broadcast(blocks), "cell").withColumn("block", block.cast("int")).groupBy("block").applyInArrow(
         grow, f"vector {kind}, vec_id long, copies long, block int, place int, levels array<int>, partners array<int>"
     )
 
