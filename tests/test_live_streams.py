@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickbars.functions import avro
+from tickbars.plans import stream_jobs
 from tickbars.schemas import FRAME, LOG_RECORD
 from tickbars.sources.frames import stream_parquet
 from tickbars.streaming import frames as frame_streams
@@ -201,3 +202,16 @@ def test_streamed_offsets_stay_unique_over_batches(spark, tmp_path):
     for part in range(4):
         offsets = sorted(r["offset"] for r in rows if r["partition"] == part)
         assert offsets == list(range(len(offsets)))
+
+
+def _frames_in_two_files(spark, tables_dir):
+    """Made-up frames, the table being a folder of two files; one frame lands twice."""
+    text = '{"type":"trade","data":[{"s":"A","p":%d.5,"v":1.0,"t":1772409600000}]}'
+    rows = [(i, START + timedelta(seconds=i), text % i) for i in range(1, 5)]
+    for part in (rows[:2], rows[2:] + [(1, START + timedelta(seconds=9), text % 1)]):
+        spark.createDataFrame(part, FRAME).coalesce(1).write.mode("append").parquet(f"{tables_dir}/feed_frames.parquet")
+
+
+def test_streamed_ingest_reads_a_table_of_several_files(spark, tmp_path):
+    _frames_in_two_files(spark, str(tmp_path))
+    assert stream_jobs.frame_ingest_stream(spark, str(tmp_path)).count() == 5

@@ -11,18 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.schemas import FRAME, LOG_RECORD
-from tickbars.sources.frames import stream_frames, stream_parquet
-from tickbars.sources.tables import new_output_dir, table_path
+from tickbars.sources.frames import stream_frames, stream_table
+from tickbars.sources.tables import new_output_dir
 from tickbars.streaming import frames as frame_streams
 from tickbars.streaming import live, update_log
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of ``tables_dir`` as a stream of its files."""
-    file_name = table_path(tables_dir, name).rsplit("/", 1)[1]
-    return stream_parquet(spark, tables_dir, schema, glob=file_name, max_files_per_trigger=max_files_per_trigger)
-
-
 def _decoded(spark: SparkSession, tables_dir: str, folder: str, topic: str) -> str:
     """Drain the log into stored trades and messages set aside; returns where they lie."""
     log = stream_table(spark, tables_dir, "trade_log", LOG_RECORD)
