@@ -215,3 +215,8 @@ def _frames_in_two_files(spark, tables_dir):
 def test_streamed_ingest_reads_a_table_of_several_files(spark, tmp_path):
     _frames_in_two_files(spark, str(tmp_path))
     assert stream_jobs.frame_ingest_stream(spark, str(tmp_path)).count() == 5
+
+
+def test_streamed_dedup_compares_frames_of_several_files(spark, tmp_path):
+    _frames_in_two_files(spark, str(tmp_path))
+    assert sorted(r["frame_id"] for r in stream_jobs.stream_frame_dedup(spark, str(tmp_path)).collect()) == [1, 2, 3, 4]
