@@ -12,7 +12,7 @@ from tickbars.plans import stream_jobs
 from tickbars.schemas import FRAME, LOG_RECORD
 from tickbars.sources.frames import stream_parquet
 from tickbars.streaming import frames as frame_streams
-from tickbars.streaming import live, reports, update_log
+from tickbars.streaming import live, prices, publish, reports, update_log
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -220,3 +220,27 @@ def test_streamed_ingest_reads_a_table_of_several_files(spark, tmp_path):
 def test_streamed_dedup_compares_frames_of_several_files(spark, tmp_path):
     _frames_in_two_files(spark, str(tmp_path))
     assert sorted(r["frame_id"] for r in stream_jobs.stream_frame_dedup(spark, str(tmp_path)).collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("kind", ["updates", "final", "published", "board"])
+def test_streams_keep_no_more_state_partitions_than_cores(spark, tmp_path, kind):
+    landing, output, checkpoint = (str(tmp_path / n) for n in ("log", "out", "checkpoint"))
+    _land_trades(spark, landing, [("A", 1.0, int(START.timestamp() * 1000))], 0)
+    stream = stream_parquet(spark, landing, LOG_RECORD)
+    trades, now = live.decoded_trades(stream), {"availableNow": True}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        if kind == "updates":
+            live.run_update_log(spark, trades, output, checkpoint)
+        elif kind == "final":
+            live.run_final_candles(spark, stream, output, checkpoint)
+        elif kind == "published":
+            live.finish(publish.start_candles(trades, output, checkpoint, trigger=now))
+        else:
+            live.finish(prices.start_board(trades, output, checkpoint, now))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "32"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    held = [n for n in os.listdir(f"{checkpoint}/state/0") if n.isdigit()]
+    assert 0 < len(held) <= spark.sparkContext.defaultParallelism < 32

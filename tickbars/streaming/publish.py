@@ -49,7 +49,7 @@ def start_candles(
 
     writer = live.candle_updates(trades, delay_ms).writeStream.outputMode("append").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return live.start_stateful(trades.sparkSession, writer, trigger)
 
 
 def read_candles(spark: SparkSession, log_path: str) -> DataFrame:
