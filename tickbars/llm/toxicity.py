@@ -301,7 +301,9 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_ro
         model = train([t for t, _ in found], [y for _, y in found], share)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
-    return pickle.loads(rows.repartition(1).mapInArrow(run, "model binary").first()["model"])
+    trained = rows.repartition(1).mapInArrow(run, "model binary").first()
+    # Spark starts no task if it knows that there are no rows.
+    return pickle.loads(trained["model"]) if trained else train([], [], share)
 
 
 def score_texts(rows: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
