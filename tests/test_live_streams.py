@@ -244,3 +244,13 @@ def test_streams_keep_no_more_state_partitions_than_cores(spark, tmp_path, kind)
         spark.conf.set("spark.sql.shuffle.partitions", before)
     held = [n for n in os.listdir(f"{checkpoint}/state/0") if n.isdigit()]
     assert 0 < len(held) <= spark.sparkContext.defaultParallelism < 32
+
+
+def test_batches_take_files_up_to_a_size(spark, tmp_path):
+    landing = str(tmp_path / "log")
+    for part in range(3):
+        _land_trades(spark, landing, [("A", 1.0, int(START.timestamp() * 1000))], part)
+    for most, batches in ((1, 3), (1 << 20, 1)):
+        trades = live.decoded_trades(stream_parquet(spark, landing, LOG_RECORD, max_bytes_per_trigger=most))
+        run = live.run_update_log(spark, trades, str(tmp_path / f"out-{most}"), str(tmp_path / f"checkpoint-{most}"))
+        assert len([p for p in run.progress if p["input_rows"]]) == batches
