@@ -254,3 +254,11 @@ def test_batches_take_files_up_to_a_size(spark, tmp_path):
         trades = live.decoded_trades(stream_parquet(spark, landing, LOG_RECORD, max_bytes_per_trigger=most))
         run = live.run_update_log(spark, trades, str(tmp_path / f"out-{most}"), str(tmp_path / f"checkpoint-{most}"))
         assert len([p for p in run.progress if p["input_rows"]]) == batches
+
+
+def test_candle_streams_hold_their_state_in_few_partitions(spark, tmp_path, monkeypatch):
+    landing, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
+    _land_trades(spark, landing, [("A", 1.0, int(START.timestamp() * 1000))], 0)
+    monkeypatch.setattr(live, "CANDLE_PARTITIONS", 2)
+    live.run_update_log(spark, live.decoded_trades(stream_parquet(spark, landing, LOG_RECORD)), str(tmp_path / "out"), checkpoint)
+    assert len([n for n in os.listdir(f"{checkpoint}/state/0") if n.isdigit()]) == 2
