@@ -262,3 +262,16 @@ def test_candle_streams_hold_their_state_in_few_partitions(spark, tmp_path, monk
     monkeypatch.setattr(live, "CANDLE_PARTITIONS", 2)
     live.run_update_log(spark, live.decoded_trades(stream_parquet(spark, landing, LOG_RECORD)), str(tmp_path / "out"), checkpoint)
     assert len([n for n in os.listdir(f"{checkpoint}/state/0") if n.isdigit()]) == 2
+
+
+def test_keyed_batches_go_on_where_the_last_one_ended(spark, tmp_path):
+    log = str(tmp_path / "log")
+    for batch, places in enumerate([[2, 1], [], [4, 3]]):
+        rows = spark.createDataFrame([(key, at) for key in (b"A", b"B", b"C") for at in places], "key binary, at int")
+        for _ in range(2):  # the second time as after a failure
+            frame_streams.append_keyed_batch(rows, log, batch, 2, ["at", "key"])
+    found = spark.read.parquet(log).orderBy("partition", "offset").collect()
+    assert len(found) == len({(r["partition"], r["offset"]) for r in found}) == 12
+    for key in (b"A", b"B", b"C"):
+        mine = [r for r in found if bytes(r["key"]) == key]
+        assert [r["at"] for r in mine] == [1, 2, 3, 4] and len({r["partition"] for r in mine}) == 1

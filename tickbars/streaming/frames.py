@@ -78,18 +78,40 @@ def _next_offsets(spark: SparkSession, log_path: str, batch_id: int) -> DataFram
     return spark.read.schema("partition int, next_offset long").parquet(f"{log_path}-offsets/batch={batch_id - 1}")
 
 
-def append_batch(messages: DataFrame, log_path: str, batch_id: int, partitions: int, partition_col: str | None = None) -> None:
-    """Append a batch's messages (key, value, topic) to the log table at ``log_path``; a replayed batch replaces its own."""
-    before = _next_offsets(messages.sparkSession, log_path, batch_id)
-    placed = log_ops.assign_offsets(messages, before, partitions, partition_col)
-    placed = placed.withColumn("timestamp", F.current_timestamp())
-    placed.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+def _write_batch(placed: DataFrame, before: DataFrame | None, log_path: str, batch_id: int) -> None:
+    """Write a batch's numbered messages, then the next free offset of every partition."""
+    path = f"{log_path}/batch={batch_id}"
+    placed.withColumn("timestamp", F.current_timestamp()).write.mode("overwrite").parquet(path)
+    # Taken from what was written, so that the messages are worked out once.
+    written = placed.sparkSession.read.schema("partition int, offset long").parquet(path)
+    ends = written.select("partition", (F.col("offset") + 1).alias("next_offset"))
     # A partition without new messages keeps its place.
-    ends = placed.select("partition", (F.col("offset") + 1).alias("next_offset"))
     ends = (ends if before is None else ends.unionByName(before)).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
     ends.coalesce(1).write.mode("overwrite").parquet(f"{log_path}-offsets/batch={batch_id}")
 
 
+def append_batch(messages: DataFrame, log_path: str, batch_id: int, partitions: int, partition_col: str | None = None) -> None:
+    """Append a batch's messages (key, value, topic) to the log table at ``log_path``; a replayed batch replaces its own."""
+    before = _next_offsets(messages.sparkSession, log_path, batch_id)
+    _write_batch(log_ops.assign_offsets(messages, before, partitions, partition_col), before, log_path, batch_id)
+
+
+def append_keyed_batch(messages: DataFrame, log_path: str, batch_id: int, partitions: int, order: list[str]) -> None:
+    """Append a batch's messages like ``append_batch``, each key in one partition and there in the given order.
+
+    One task sorts and numbers what a batch adds to a log partition, so this is for batches
+    with few messages for each key; ``append_batch`` spreads large ones.
+    """
+    before = _next_offsets(messages.sparkSession, log_path, batch_id)
+    keyed = messages.withColumn("partition", log_ops.key_partition(F.col("key"), partitions))
+    number = F.row_number().over(Window.partitionBy("partition").orderBy(*order)).cast("long") - 1
+    placed = keyed.withColumn("offset", number)
+    if before is not None:
+        free = F.coalesce("next_offset", F.lit(0))
+        placed = placed.join(F.broadcast(before), "partition", "left").withColumn("offset", F.col("offset") + free).drop("next_offset")
+    _write_batch(placed, before, log_path, batch_id)
+
+
 def _ingest_batch(log_path: str, quarantine_path: str, topic: str, partitions: int):
     def write(frames: DataFrame, batch_id: int) -> None:
         judged = feed.enforce_schema(frames).persist()

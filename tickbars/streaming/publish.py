@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.functions import avro
-from tickbars.operators import log as log_ops
 from tickbars.schemas import CANDLE_COLUMNS
 from tickbars.streaming import frames, live
 
@@ -42,14 +41,17 @@ def start_candles(
     A batch that is replayed after a failure replaces its own messages, with the same offsets.
     """
 
+    # Part of the stream's own plan, which is analysed once; made for each batch, the datum's many expressions took most of its time.
+    key = F.encode("symbol", "UTF-8").alias("key")
+    messages = live.candle_updates(trades, delay_ms).select(key, candle_datum().alias("value"), F.lit(topic).alias("topic"), *CANDLE_COLUMNS)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.select(F.encode("symbol", "UTF-8").alias("key"), candle_datum().alias("value"), F.lit(topic).alias("topic"), *CANDLE_COLUMNS)
-        ordered = log_ops.keyed_order(messages, partitions, ["window_start", "symbol"])
-        frames.append_batch(ordered, log_path, batch_id, partitions, "partition")
+        # A symbol has one candle a minute, so no partition's share of a batch is large.
+        frames.append_keyed_batch(batch, log_path, batch_id, partitions, ["window_start", "symbol"])
 
-    writer = live.candle_updates(trades, delay_ms).writeStream.outputMode("append").foreachBatch(write)
+    writer = messages.writeStream.outputMode("append").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
-    return live.start_stateful(trades.sparkSession, writer, trigger)
+    return live.start_stateful(trades.sparkSession, writer, trigger, live.CANDLE_PARTITIONS)
 
 
 def read_candles(spark: SparkSession, log_path: str) -> DataFrame:
