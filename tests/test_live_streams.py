@@ -219,7 +219,9 @@ def test_streamed_ingest_reads_a_table_of_several_files(spark, tmp_path):
 
 def test_streamed_dedup_compares_frames_of_several_files(spark, tmp_path):
     _frames_in_two_files(spark, str(tmp_path))
-    assert sorted(r["frame_id"] for r in stream_jobs.stream_frame_dedup(spark, str(tmp_path)).collect()) == [1, 2, 3, 4]
+    kept = stream_jobs.stream_frame_dedup(spark, str(tmp_path))
+    assert kept.columns == FRAME.fieldNames()
+    assert sorted(r["frame_id"] for r in kept.collect()) == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("kind", ["updates", "final", "published", "board"])

@@ -58,7 +58,8 @@ def stream_frame_dedup(spark: SparkSession, tables_dir: str, window_ms: int = 60
         stream_frames(spark, tables_dir), f"{folder}/frames", f"{folder}/landed", f"{folder}/checkpoint", window_ms
     )
     live.finish(query)
-    return spark.read.schema(FRAME).parquet(f"{folder}/frames")
+    # Without the batch, which Spark takes from the folders' names.
+    return spark.read.schema(FRAME).parquet(f"{folder}/frames").select(*FRAME.fieldNames())
 
 
 def candle_sink(spark: SparkSession, tables_dir: str, topic: str = "trades", rows: int = 20) -> DataFrame:
